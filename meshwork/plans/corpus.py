@@ -128,6 +128,11 @@ def gene_disease_similarity_all(spark: SparkSession, root: str) -> DataFrame:
     return sim.similarity_all(_counts(spark, root), QUERY_PREFIX, CANDIDATE_PREFIX, TOP_PER_QUERY)
 
 
+def corpus_term_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """``term``, ``corpus_count``, ``doc_freq`` of every kept term in one pass."""
+    return tx.term_statistics(_counts(spark, root)).select("term", "corpus_count", "doc_freq")
+
+
 def doc_term_matrix(spark: SparkSession, root: str) -> DataFrame:
     return tx.doc_term_matrix(_counts(spark, root), MATRIX_TERMS)
 

@@ -23,11 +23,17 @@ TOP_COLLABORATORS = 10
 
 
 class Network:
-    """Graph tables derived lazily from a feed folder."""
+    """Graph tables of a feed folder: derived from the feeds, or read from a built graph.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``graph_dir`` (the output folder of ``build_collaboration_graph``)
+    the edge tables are read as stored instead of being derived again, which
+    is what long-running jobs such as the request stream do.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, graph_dir: str | None = None):
         self.spark = spark
         self.root = root
+        self.graph_dir = graph_dir
         self.members = read_feed(spark, root, "members")
         self.employment = read_feed(spark, root, "employment")
         self.projects = read_feed(spark, root, "user_projects")
@@ -35,24 +41,37 @@ class Network:
         self.distance_feed = read_feed(spark, root, "org_distance")
         self.lookups = read_feed(spark, root, "lookups")
 
+    def _stored(self, element: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.graph_dir}/{element}")
+
     @property
     def work_at(self) -> DataFrame:
+        if self.graph_dir:
+            return self._stored("work_at")
         return graph.work_at_edges(self.employment, self.members)
 
     @property
     def distance(self) -> DataFrame:
+        if self.graph_dir:
+            return self._stored("distance")
         return graph.distance_edges(self.distance_feed, graph.organization_nodes(self.employment))
 
     @property
     def interested_in(self) -> DataFrame:
+        if self.graph_dir:
+            return self._stored("interested_in")
         return graph.interested_in_edges(self.interests, self.members)
 
     @property
     def working_on(self) -> DataFrame:
+        if self.graph_dir:
+            return self._stored("working_on")
         return graph.working_on_edges(self.projects, self.members)
 
     @property
     def persons(self) -> DataFrame:
+        if self.graph_dir:
+            return self._stored("person")
         return graph.person_nodes(self.members)
 
     @property
@@ -145,8 +164,11 @@ def request_statuses(requests: DataFrame, profile_keys: DataFrame) -> DataFrame:
     return checked.withColumn("status", status)
 
 
-def answer_requests(net: Network, statuses: DataFrame) -> dict[str, DataFrame]:
-    """Answer rows of the ok requests, per kind, each keyed by ``request_id``."""
+def answer_requests(net: Network, statuses: DataFrame, profiles: DataFrame) -> dict[str, DataFrame]:
+    """Answer rows of the ok requests, per kind, each keyed by ``request_id``.
+
+    ``profiles`` holds the profile columns of every user.
+    """
     ok = statuses.filter(F.col("status") == "ok")
     collab = ok.filter(F.col("kind") == KIND_COLLABORATORS).select("request_id", "user_id")
     trusted = ok.filter((F.col("kind") == KIND_TRUSTED) & F.col("interest").isNotNull()).select(
@@ -158,14 +180,10 @@ def answer_requests(net: Network, statuses: DataFrame) -> dict[str, DataFrame]:
     ranked = rec.recommend_collaborators(collab.select("user_id"), work_at, distance, interested_in)
     candidates = rec.trusted_candidates(trusted.select("user_id", "interest"), net.working_on, work_at, interested_in)
     by_name = rec.trusted_colleagues(candidates, net.names)
-    feeds = read_feeds(net.spark, net.root)
-    profiles = prof.user_profile(
-        prof.profile_view(prof.build_profiles(*(feeds[n] for n in PROFILE_FEEDS))), profile
-    )
     return {
         KIND_COLLABORATORS: collab.join(ranked, "user_id"),
         KIND_TRUSTED: trusted.join(by_name, ["user_id", "interest"]),
-        KIND_PROFILE: profile.join(profiles, "user_id"),
+        KIND_PROFILE: profile.join(prof.user_profile(profiles, profile), "user_id"),
     }
 
 
@@ -184,21 +202,27 @@ def outcomes_from_answers(statuses: DataFrame, answers: dict[str, DataFrame]) ->
     )
 
 
-def run_requests(net: Network, requests: DataFrame, out_dir: str) -> DataFrame:
+def run_requests(
+    net: Network, requests: DataFrame, out_dir: str, profiles: DataFrame | None = None
+) -> DataFrame:
     """Validate and answer a set of parsed requests; write answers and rejects under ``out_dir``.
 
     Answers of each kind go to ``<out_dir>/<kind>``, requests that are not
     ok to ``<out_dir>/rejects``. The outcome rows are counted from the
-    written answers, so no answer is computed twice.
+    written answers, so no answer is computed twice. ``profiles`` (profile
+    columns) defaults to profiles built from the feeds.
     """
-    keys = prof.profile_ids(*(read_feeds(net.spark, net.root)[n] for n in PROFILE_FEEDS))
-    statuses = overwrite_table(request_statuses(requests, keys), f"{out_dir}/statuses")
+    if profiles is None:
+        feeds = read_feeds(net.spark, net.root)
+        profiles = prof.profile_view(prof.build_profiles(*(feeds[n] for n in PROFILE_FEEDS)))
+    statuses = overwrite_table(request_statuses(requests, profiles.select("user_id")), f"{out_dir}/statuses")
     overwrite_table(
         statuses.filter(F.col("status") != "ok").select("request_id", "kind", "user_id", "interest", "status"),
         f"{out_dir}/rejects",
     )
     written = {
-        kind: overwrite_table(rows, f"{out_dir}/{kind}") for kind, rows in answer_requests(net, statuses).items()
+        kind: overwrite_table(rows, f"{out_dir}/{kind}")
+        for kind, rows in answer_requests(net, statuses, profiles).items()
     }
     return outcomes_from_answers(statuses, written)
 
