@@ -18,7 +18,7 @@ WHITESPACE_CLASS = (
     r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-TOKEN_PATTERN = f"[^{WHITESPACE_CLASS}]+"
+WHITESPACE_RUN = f"[{WHITESPACE_CLASS}]+"
 
 # Prefixes that mark the tagged terms the similarity job works on.
 ENTITY_PREFIXES = ("gene_", "disease_")
@@ -35,8 +35,14 @@ def line_body(line: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Array of the whitespace-separated tokens of ``text`` (empty for null)."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
+    """Array of the whitespace-separated tokens of ``text`` (empty for null).
+
+    Splitting at runs of white space leaves an empty piece where the text
+    starts or ends with white space; dropping empty pieces leaves exactly
+    the maximal non-white-space runs.
+    """
+    pieces = F.filter(F.split(text, WHITESPACE_RUN), lambda t: t != "")
+    return F.coalesce(pieces, F.array().cast("array<string>"))
 
 
 def starts_with_any(term: Column, prefixes: Sequence[str]) -> Column:
@@ -53,4 +59,8 @@ def kept_tokens(text: Column, prefixes: Sequence[str] = ENTITY_PREFIXES) -> Colu
     Filtering the array before it is exploded keeps the untagged majority
     of tokens from ever becoming rows.
     """
-    return F.filter(tokens(text), lambda t: starts_with_any(t, prefixes))
+    if any(p == "" for p in prefixes):
+        return F.filter(tokens(text), lambda t: starts_with_any(t, prefixes))
+    # A non-empty prefix never matches the empty pieces, so one filter does both.
+    pieces = F.filter(F.split(text, WHITESPACE_RUN), lambda t: starts_with_any(t, prefixes))
+    return F.coalesce(pieces, F.array().cast("array<string>"))

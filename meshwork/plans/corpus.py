@@ -15,7 +15,7 @@ from meshwork.functions.positions import with_position
 from meshwork.operators import similarity as sim
 from meshwork.operators import text as tx
 from meshwork.sources.corpus import read_corpus_table, read_corpus_text, write_ranking
-from meshwork.sources.store import job_dir
+from meshwork.sources.store import job_dir, stage_table
 
 # The similarity job's query term, candidate prefix and the all-pairs run's sizes.
 QUERY_TERM = "gene_tavr9_gene"
@@ -27,9 +27,20 @@ MATRIX_TERMS = ("gene_tavr9_gene",)
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
+    """The count matrix, for jobs that read it once."""
     return tx.entity_term_counts(read_corpus_table(spark, root))
 
 
+def _stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The count matrix written once, for jobs that read it in several branches.
+
+    Statistics are joined back to the rows they come from and reports sort
+    (and sample) their input, so without the written table the corpus would
+    be scanned and tokenized once per branch.
+    """
+    return stage_table(_counts(spark, root), "corpus_counts")
+
+
 def corpus_documents_text(spark: SparkSession, corpus_path: str) -> DataFrame:
     """Documents of a corpus stored as text lines under ``corpus_path``."""
     return tx.corpus_documents(read_corpus_text(spark, corpus_path))
@@ -64,35 +75,35 @@ def document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inverse_document_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return tx.inverse_document_frequency(_counts(spark, root))
+    return tx.inverse_document_frequency(_stored_counts(spark, root))
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return tx.term_frequency(_counts(spark, root))
+    return tx.term_frequency(_stored_counts(spark, root))
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
-    return tx.tfidf_weights(_counts(spark, root), tx.KEEP_TF)
+    return tx.tfidf_weights(_stored_counts(spark, root), tx.KEEP_TF)
 
 
 def tfidf_weights_drop(spark: SparkSession, root: str) -> DataFrame:
-    return tx.tfidf_weights(_counts(spark, root), tx.DROP)
+    return tx.tfidf_weights(_stored_counts(spark, root), tx.DROP)
 
 
 def term_vectors(spark: SparkSession, root: str) -> DataFrame:
-    return tx.term_vectors(tx.tfidf_weights(_counts(spark, root)))
+    return tx.term_vectors(tx.tfidf_weights(_stored_counts(spark, root)))
 
 
 def term_norms(spark: SparkSession, root: str) -> DataFrame:
-    return sim.term_norms(tx.tfidf_weights(_counts(spark, root)))
+    return sim.term_norms(tx.tfidf_weights(_stored_counts(spark, root)))
 
 
 def term_dot_products(spark: SparkSession, root: str) -> DataFrame:
-    return sim.term_dot_products(tx.tfidf_weights(_counts(spark, root)), QUERY_TERM, CANDIDATE_PREFIX)
+    return sim.term_dot_products(tx.tfidf_weights(_stored_counts(spark, root)), QUERY_TERM, CANDIDATE_PREFIX)
 
 
 def cosine_denominators(spark: SparkSession, root: str) -> DataFrame:
-    return sim.cosine_denominators(tx.tfidf_weights(_counts(spark, root)), QUERY_TERM, CANDIDATE_PREFIX)
+    return sim.cosine_denominators(tx.tfidf_weights(_stored_counts(spark, root)), QUERY_TERM, CANDIDATE_PREFIX)
 
 
 def term_similarity_text(
@@ -108,7 +119,7 @@ def term_similarity_text(
     Returns the ranking as read from the committed ranking rows.
     """
     out_path = out_path or job_dir(spark, "similarity", query_term)
-    counts = tx.entity_term_counts(read_corpus_text(spark, corpus_path))
+    counts = stage_table(tx.entity_term_counts(read_corpus_text(spark, corpus_path)), "corpus_counts")
     ranking = sim.term_similarity(counts, query_term, candidate_prefix, ubiquitous)
     ranking.write.mode("overwrite").parquet(f"{out_path}/rows")
     saved = spark.read.parquet(f"{out_path}/rows")
@@ -117,15 +128,15 @@ def term_similarity_text(
 
 
 def term_similarity(spark: SparkSession, root: str) -> DataFrame:
-    return sim.term_similarity(_counts(spark, root), QUERY_TERM, CANDIDATE_PREFIX, tx.KEEP_TF)
+    return sim.term_similarity(_stored_counts(spark, root), QUERY_TERM, CANDIDATE_PREFIX, tx.KEEP_TF)
 
 
 def term_similarity_drop_mode(spark: SparkSession, root: str) -> DataFrame:
-    return sim.term_similarity(_counts(spark, root), QUERY_TERM, CANDIDATE_PREFIX, tx.DROP)
+    return sim.term_similarity(_stored_counts(spark, root), QUERY_TERM, CANDIDATE_PREFIX, tx.DROP)
 
 
 def gene_disease_similarity_all(spark: SparkSession, root: str) -> DataFrame:
-    return sim.similarity_all(_counts(spark, root), QUERY_PREFIX, CANDIDATE_PREFIX, TOP_PER_QUERY)
+    return sim.similarity_all(_stored_counts(spark, root), QUERY_PREFIX, CANDIDATE_PREFIX, TOP_PER_QUERY)
 
 
 def corpus_term_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -134,14 +145,14 @@ def corpus_term_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def doc_term_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return tx.doc_term_matrix(_counts(spark, root), MATRIX_TERMS)
+    return tx.doc_term_matrix(_stored_counts(spark, root), MATRIX_TERMS)
 
 
 # ---------------------------------------------------------------- reports
 
 def corpus_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Kept terms by corpus count, most frequent first, numbered from 1."""
-    counts = tx.corpus_term_counts(_counts(spark, root))
+    counts = tx.corpus_term_counts(_stored_counts(spark, root))
     return with_position(counts, [F.col("corpus_count").desc(), F.col("term").asc()]).select(
         "position", "term", "corpus_count"
     )
@@ -149,13 +160,13 @@ def corpus_count_report(spark: SparkSession, root: str) -> DataFrame:
 
 def idf_report(spark: SparkSession, root: str) -> DataFrame:
     """Inverse document frequencies numbered in term order."""
-    idf = tx.inverse_document_frequency(_counts(spark, root))
+    idf = tx.inverse_document_frequency(_stored_counts(spark, root))
     return with_position(idf, [F.col("term").asc()]).select("position", "term", "idf")
 
 
 def tf_report(spark: SparkSession, root: str) -> DataFrame:
     """Term frequencies numbered by document, then frequency descending, then term."""
-    tf = tx.term_frequency(_counts(spark, root))
+    tf = tx.term_frequency(_stored_counts(spark, root))
     return with_position(tf, [F.col("doc_id").asc(), F.col("tf").desc(), F.col("term").asc()]).select(
         "position", "doc_id", "term", "tf"
     )
@@ -163,7 +174,7 @@ def tf_report(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_report(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF weights (terms in every document dropped) numbered by document, then term."""
-    weights = tx.tfidf_weights(_counts(spark, root), tx.DROP)
+    weights = tx.tfidf_weights(_stored_counts(spark, root), tx.DROP)
     return with_position(weights, [F.col("doc_id").asc(), F.col("term").asc()]).select(
         "position", "doc_id", "term", "tfidf"
     )

@@ -19,6 +19,7 @@ Two write styles are offered:
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,21 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "meshwork", *parts])
 
 
+def stage_table(df: DataFrame, *name: str) -> DataFrame:
+    """Write an intermediate result once under the shared folder and read it back.
+
+    A job that uses one intermediate in several branches (statistics joined
+    back to the rows they came from, a sort that samples its input first)
+    would otherwise recompute it, scan and parse included, once per branch.
+    The written table cuts the lineage, survives lost executors, and later
+    scans of it prune columns and push filters into Parquet. Each call
+    writes a new folder, so concurrent jobs never share one.
+    """
+    path = job_dir(df.sparkSession, "stage", *name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Full refresh of a Parquet table; returns the table as read back."""
     writer = df.write.mode("overwrite")

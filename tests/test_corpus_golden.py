@@ -151,3 +151,16 @@ def test_similarity_all_ranks_within_each_query(spark):
     top = sim.similarity_all(counts, "t2", "t", top_k=2)
     rows = top.filter(F.col("query_term") == "t2").orderBy("rank").collect()
     assert [(r["rank"], r["term"]) for r in rows] == [(1, "t1"), (2, "t3")]
+
+
+def test_tokens_split_at_every_kind_of_white_space(spark):
+    # Made-up text: one token between each pair of white-space characters, plus
+    # leading and trailing white space and a no-break space inside a tag.
+    spaces = "\x09\x0a\x0b\x0c\x0d\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2005\u200a\u2028\u2029\u202f\u205f\u3000"
+    body = " " + "".join(f"w{i}{c}" for i, c in enumerate(spaces)) + "gene_a\xa0gene_b disease_c "
+    df = spark.createDataFrame([("d" + " " + body,)], "line string")
+    words = tx.doc_word_counts(df).collect()
+    assert sorted(r["term"] for r in words) == sorted(body.split())
+    kept = sorted(r["term"] for r in tx.entity_term_counts(df).collect())
+    assert kept == ["disease_c", "gene_a", "gene_b"]
+    assert tx.corpus_documents(df).first()["n_tokens"] == len(body.split())
