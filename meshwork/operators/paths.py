@@ -77,7 +77,8 @@ def reachable_to(
 
     A breadth-first search backwards from the targets. Each round joins the
     newest frontier to the reversed edges and keeps only pairs not reached
-    before (an anti-join on (source, target)), so cycles end the search
+    before (one anti-join on (source, target) against the union of the
+    earlier rounds), so cycles end the search
     instead of growing it. The loop runs until a round adds nothing (or
     ``max_hops`` rounds); each round cuts the plan's lineage with a
     reliable checkpoint in the session's shared checkpoint folder, so a
@@ -100,8 +101,12 @@ def reachable_to(
             .filter(F.col("src_user_id") != F.col("target_id"))
             .distinct()
         )
-        for earlier in rounds:
-            step = step.join(earlier.select("src_user_id", "target_id"), ["src_user_id", "target_id"], "left_anti")
+        if rounds:
+            # One anti-join per round against everything reached so far.
+            reached = rounds[0].select("src_user_id", "target_id")
+            for earlier in rounds[1:]:
+                reached = reached.unionByName(earlier.select("src_user_id", "target_id"))
+            step = step.join(reached, ["src_user_id", "target_id"], "left_anti")
         step = step.withColumn("hops", F.lit(hops))
         step = step.checkpoint() if checkpoint else step.persist()
         if step.isEmpty():

@@ -121,3 +121,41 @@ def test_acquaintance_paths(spark, root):
     assert (1, 2, 3) in chains and (5, 5, 5) not in chains and (3, 4, 2) in chains
     reach = rows(network.reachable_acquaintances(spark, root), "src_user_id", "target_id", "hops")
     assert reach == [(1, 2, 1), (1, 3, 2), (2, 3, 1), (3, 2, 2), (4, 2, 1), (4, 3, 2)]
+
+
+def _brute_colleague_sets(working_on, employed):
+    """Colleague pairs, two-hop paths and indirect colleagues, by enumeration."""
+    people = {u for u, _ in working_on}
+    by_person = {u: {p for v, p in working_on if v == u} for u in people}
+    adj = {u: set() for u in people}
+    for a in people:
+        for b in people:
+            if a != b and by_person[a] & by_person[b] and (a in employed or b in employed):
+                adj[a].add(b)
+    indirect = {}
+    for s in people:
+        ends = {c for v in adj[s] for c in adj[v] if c != s}
+        indirect[s] = ends - adj[s]
+    return adj, indirect
+
+
+@pytest.mark.parametrize("seed_value", range(4))
+def test_indirect_colleagues_equal_brute_force(spark, seed_value):
+    import random
+
+    from meshwork.operators import recommend as rec
+
+    rng = random.Random(seed_value)
+    # Made-up members, a few projects (one of them large) and employers for some.
+    people = list(range(1, 26))
+    working_on = {(u, f"p{rng.choice([0, 0, 0, 1, 2, 3, 4, 5])}") for u in people for _ in range(rng.randint(1, 3))}
+    employed = {u for u in people if rng.random() < 0.4}
+    adj, indirect = _brute_colleague_sets(working_on, employed)
+    wo = spark.createDataFrame(sorted(working_on), "user_id bigint, project string")
+    wa = spark.createDataFrame([(u, "ORG", 1) for u in sorted(employed)], "user_id bigint, organization string, seq bigint")
+    seeds = spark.createDataFrame([(u,) for u in people], "user_id bigint")
+    got = rows(rec.indirect_colleagues(seeds, wo, wa), "user_id", "candidate_id")
+    assert got, "the random network should have indirect colleagues"
+    assert got == sorted((s, c) for s, cs in indirect.items() for c in cs)
+    paths = rows(rec.two_hop_colleagues(seeds, wo, wa), "user_id", "via_id", "candidate_id")
+    assert paths == sorted((s, v, c) for s in people for v in adj[s] for c in adj[v] if c != s)
