@@ -167,7 +167,8 @@ def request_statuses(requests: DataFrame, profile_keys: DataFrame) -> DataFrame:
 def answer_requests(net: Network, statuses: DataFrame, profiles: DataFrame) -> dict[str, DataFrame]:
     """Answer rows of the ok requests, per kind, each keyed by ``request_id``.
 
-    ``profiles`` holds the profile columns of every user.
+    ``profiles`` holds the profile columns of at least every user a profile
+    request names.
     """
     ok = statuses.filter(F.col("status") == "ok")
     collab = ok.filter(F.col("kind") == KIND_COLLABORATORS).select("request_id", "user_id")
@@ -210,12 +211,17 @@ def run_requests(
     Answers of each kind go to ``<out_dir>/<kind>``, requests that are not
     ok to ``<out_dir>/rejects``. The outcome rows are counted from the
     written answers, so no answer is computed twice. ``profiles`` (profile
-    columns) defaults to profiles built from the feeds.
+    columns) defaults to profiles built from the feeds for the requested
+    users only.
     """
     if profiles is None:
-        feeds = read_feeds(net.spark, net.root)
-        profiles = prof.profile_view(prof.build_profiles(*(feeds[n] for n in PROFILE_FEEDS)))
-    statuses = overwrite_table(request_statuses(requests, profiles.select("user_id")), f"{out_dir}/statuses")
+        feeds = [read_feeds(net.spark, net.root)[n] for n in PROFILE_FEEDS]
+        keys = prof.profile_ids(*feeds)
+        wanted = requests.filter(F.col("kind") == KIND_PROFILE).select("user_id")
+        profiles = prof.profile_view(prof.build_profiles_for(wanted, *feeds))
+    else:
+        keys = profiles.select("user_id")
+    statuses = overwrite_table(request_statuses(requests, keys), f"{out_dir}/statuses")
     overwrite_table(
         statuses.filter(F.col("status") != "ok").select("request_id", "kind", "user_id", "interest", "status"),
         f"{out_dir}/rejects",
