@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One or more ASCII digits, optionally followed by a point and more digits.
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-# One or more ASCII digits.
-DIGITS_PATTERN = r"^[0-9]+$"
+# One or more ASCII digits, optionally followed by a point and more digits. The
+# end anchor is \z: Java's $ would also accept a final line break ("12\n").
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+# One or more ASCII digits, and nothing after them.
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # Request kinds the lookup entry point dispatches.
 KIND_COLLABORATORS = "collaborators"
