@@ -119,9 +119,7 @@ def recommendation_details(spark: SparkSession, root: str) -> DataFrame:
 def top_collaborators_all_users(spark: SparkSession, root: str, top_k: int = TOP_COLLABORATORS) -> DataFrame:
     """Query 1 precomputed for every employed member, best ``top_k`` candidates each."""
     net = Network(spark, root)
-    work_at = net.work_at
-    seeds = graph.employed_people(work_at)
-    return rec.recommend_collaborators(seeds, work_at, net.distance, net.interested_in, top_k=top_k)
+    return rec.recommend_collaborators(None, net.work_at, net.distance, net.interested_in, top_k=top_k)
 
 
 # ---------------------------------------------------------------- Query 2

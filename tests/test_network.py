@@ -159,3 +159,18 @@ def test_indirect_colleagues_equal_brute_force(spark, seed_value):
     assert got == sorted((s, c) for s, cs in indirect.items() for c in cs)
     paths = rows(rec.two_hop_colleagues(seeds, wo, wa), "user_id", "via_id", "candidate_id")
     assert paths == sorted((s, v, c) for s in people for v in adj[s] for c in adj[v] if c != s)
+
+
+def test_every_employed_seed_equals_explicit_seeds(spark, data_root):
+    import os
+
+    from meshwork.operators import recommend as rec
+    from meshwork.plans.recommend import Network
+
+    net = Network(spark, os.path.join(data_root, "odd"))
+    seeds = graph.employed_people(net.work_at)
+    cols = ("user_id", "rank", "candidate_id", "score")
+    implicit = rec.recommend_collaborators(None, net.work_at, net.distance, net.interested_in, top_k=10)
+    explicit = rec.recommend_collaborators(seeds, net.work_at, net.distance, net.interested_in, top_k=10)
+    got = rows(implicit, *cols)
+    assert got and got == rows(explicit, *cols)
