@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshwork.functions.positions import with_position
 from meshwork.sources.feeds import read_feed
 
 
@@ -40,16 +41,22 @@ def ranking_lines(ranking: DataFrame, rank_col: str = "rank") -> DataFrame:
 
 
 def write_ranking(ranking: DataFrame, path: str, rank_col: str = "rank") -> None:
-    """Save a ranking as one text file, one line per row in rank order.
+    """Save a ranking as text, one line per row, in rank order.
 
-    A ranking has at most one row per candidate term, so a single ordered
-    output file stays small next to the corpus it was computed from.
+    The rows are range-partitioned by rank and each partition is written by
+    its own task, so no single task holds the whole ranking. Part files are
+    named by partition number, so reading them in name order gives the
+    lines in rank order (``read_ranking_lines``).
     """
-    (
-        ranking_lines(ranking, rank_col)
-        .orderBy(rank_col)
-        .coalesce(1)
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
+    ranking_lines(ranking, rank_col).orderBy(rank_col).select("value").write.mode("overwrite").text(path)
+
+
+def read_ranking_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a saved ranking with their ``position`` (1, 2, ...) in rank order."""
+    files = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+    return with_position(files, ["_file", "_block", "_row"]).select("position", "value")

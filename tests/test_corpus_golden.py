@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,24 @@ def test_tokens_split_at_every_kind_of_white_space(spark):
     kept = sorted(r["term"] for r in tx.entity_term_counts(df).collect())
     assert kept == ["disease_c", "gene_a", "gene_b"]
     assert tx.corpus_documents(df).first()["n_tokens"] == len(body.split())
+
+
+def test_ranking_file_lines_follow_rank_order(spark, tmp_path):
+    from meshwork.sources.corpus import read_ranking_lines, write_ranking
+
+    # Made-up ranking spread over several partitions.
+    ranking = spark.createDataFrame(
+        [(r, f"disease_{r:04d}_disease", 1.0 / r) for r in range(1, 401)], "rank int, term string, similarity double"
+    ).repartition(7)
+    path = str(tmp_path / "ranking")
+    # Keep the sort's partitions apart so the ranking is written as several files.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_ranking(ranking, path)
+    finally:
+        spark.conf.set(key, before)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) > 1
+    lines = [r["value"] for r in read_ranking_lines(spark, path).orderBy("position").collect()]
+    assert lines == [f"disease_{r:04d}_disease\t{1.0 / r!r}" for r in range(1, 401)]
