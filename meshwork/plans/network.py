@@ -12,17 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.functions.parse import is_decimal
-from meshwork.functions.positions import with_position
 from meshwork.operators import buckets, graph, merges, paths
-from meshwork.sources.feeds import read_feed
+from meshwork.sources.feeds import CSV_FILES, feed_csv_lines, read_feed, write_feed_csv
 from meshwork.sources.store import job_dir, overwrite_table
 
 # Well-known members that acquaintance queries look at.
 WELL_KNOWN_MEMBERS = (1, 2, 3)
 # Interest levels outside this closed range are flagged by the feed check.
 LEVEL_RANGE = (1, 10)
-# Header of the names file the loader reads.
-NAMES_HEADER = "User_id, first name, last name"
 
 
 def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -217,37 +214,37 @@ def quarantine_bad_feed_rows(spark: SparkSession, root: str, out_dir: str | None
     return problems
 
 
-def csv_field(value: F.Column) -> F.Column:
-    """One comma-separated field: empty for null; quoted, with quotes doubled, when it holds
-    a comma, a double quote or a line break; otherwise as is."""
-    text = value.cast("string")
-    needs_quotes = text.rlike('[,"\\r\\n]')
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
-
-
 def names_lines(members: DataFrame) -> DataFrame:
     """(``position``, ``line``): the header at 0, then one line per names row in seq order."""
-    body = with_position(
-        members.select("seq", F.concat_ws(",", csv_field(F.col("user_id")), csv_field(F.col("first_name")),
-                                          csv_field(F.col("last_name"))).alias("line")),
-        ["seq"],
-    ).select("position", "line")
-    header = members.sparkSession.createDataFrame([(0, NAMES_HEADER)], "position bigint, line string")
-    return header.unionByName(body)
+    return feed_csv_lines(members, "members")
 
 
 def names_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the names feed as one headered comma-separated text file the loader reads.
 
-    The lines are ordered by position and written by one task into a single
-    file, as the loader expects one file per feed. Returns the lines.
+    Returns the lines, numbered from the header at 0.
+    """
+    out_dir = out_dir or job_dir(spark, "export")
+    return write_feed_csv(_feed(spark, root, "members"), "members", f"{out_dir}/names")
+
+
+def feed_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write all six loader feeds as headered comma-separated files, one file per feed.
+
+    Each feed goes to ``<out_dir>/<file name>`` (``names.csv``, ``orgs.csv``,
+    ...). Returns (``feed``, ``position``, ``line``) for every written line.
     """
     out_dir = out_dir or job_dir(spark, "export")
-    lines = names_lines(_feed(spark, root, "members"))
-    path = f"{out_dir}/names"
-    lines.orderBy("position").coalesce(1).select("line").write.mode("overwrite").text(path)
-    return lines
+    written = [
+        write_feed_csv(_feed(spark, root, feed), feed, f"{out_dir}/{name}").select(
+            F.lit(feed).alias("feed"), "position", "line"
+        )
+        for feed, (name, _) in CSV_FILES.items()
+    ]
+    out = written[0]
+    for lines in written[1:]:
+        out = out.unionByName(lines)
+    return out
 
 
 def divisibility_buckets(spark: SparkSession, root: str) -> DataFrame:

@@ -104,6 +104,52 @@ CSV_LAYOUTS: dict[str, list[tuple[str, T.DataType]]] = {
 }
 
 
+# File name and header line of each feed's comma-separated file, as the loader expects them.
+CSV_FILES: dict[str, tuple[str, str]] = {
+    "members": ("names.csv", "User_id, first name, last name"),
+    "employment": ("orgs.csv", "User_id, organization, organization type"),
+    "user_projects": ("projects.csv", "User_id, Project"),
+    "user_skills": ("skills.csv", "User_id, Skill, Skill level"),
+    "user_interests": ("interests.csv", "User_id, Interest, Interest level"),
+    "org_distance": ("distance.csv", "Organization 1, Organization 2, Distance"),
+}
+
+
+def csv_field(value: Column) -> Column:
+    """One comma-separated field: empty for null; quoted, with quotes doubled, when it holds
+    a comma, a double quote or a line break; otherwise as is."""
+    text = value.cast("string")
+    needs_quotes = text.rlike('[,"\\r\\n]')
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
+
+
+def feed_csv_lines(df: DataFrame, feed: str) -> DataFrame:
+    """(``position``, ``line``): the feed's header at 0, then one line per row in seq order.
+
+    Fields are taken by position in the layout ``read_feed_csv`` reads, so
+    writing the lines and reading them back gives the rows again (a missing
+    text field reads back as empty). Replayed rows are written again.
+    """
+    fields = [csv_field(F.col(name)) for name, _ in CSV_LAYOUTS[feed]]
+    body = with_position(df.select("seq", F.concat_ws(",", *fields).alias("line")), ["seq"]).select(
+        "position", "line"
+    )
+    header = df.sparkSession.createDataFrame([(0, CSV_FILES[feed][1])], "position bigint, line string")
+    return header.unionByName(body)
+
+
+def write_feed_csv(df: DataFrame, feed: str, path: str) -> DataFrame:
+    """Write a feed as one headered comma-separated text file under ``path``; returns the lines.
+
+    The loader reads one file per feed, so the ordered lines are written by
+    one task; every other step runs in parallel.
+    """
+    lines = feed_csv_lines(df, feed)
+    lines.orderBy("position").coalesce(1).select("line").write.mode("overwrite").text(path)
+    return lines
+
+
 def _numeric(raw: Column, dtype: T.DataType, lenient: bool) -> Column:
     if lenient:
         return raw.try_cast(dtype)
@@ -113,7 +159,9 @@ def _numeric(raw: Column, dtype: T.DataType, lenient: bool) -> Column:
     )
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed: str, lenient: bool = False) -> DataFrame:
+def read_feed_csv(
+    spark: SparkSession, path: str, feed: str, lenient: bool = False, multi_line: bool = False
+) -> DataFrame:
     """Read a headered comma-separated feed by position and number its lines.
 
     Columns are taken by position and the header line is skipped. ``seq`` is
@@ -121,6 +169,8 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, lenient: bool = Fal
     last-wins rules see the file order. Text fields keep their white space;
     an empty text field reads as ``''``. With ``lenient=False`` a number that
     does not parse fails the job; with ``lenient=True`` it becomes null.
+    ``multi_line`` reads quoted fields that hold line breaks, at the cost
+    of reading each file whole in one task.
     """
     layout = CSV_LAYOUTS[feed]
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(layout))])
@@ -131,6 +181,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, lenient: bool = Fal
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
         .csv(path)
         .select(
             "*",

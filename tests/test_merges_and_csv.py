@@ -99,3 +99,28 @@ def test_distance_csv_lenient_and_strict(spark, tmp_path):
     ], key=repr)
     with pytest.raises(Exception):
         read_feed_csv(spark, str(path), "org_distance", lenient=False).collect()
+
+
+@pytest.mark.parametrize("feed", ["members", "employment", "user_projects", "user_skills", "user_interests",
+                                  "org_distance"])
+def test_every_feed_csv_round_trip(spark, data_root, tmp_path, feed):
+    from meshwork.sources.feeds import CSV_LAYOUTS, write_feed_csv
+
+    table = read_feed(spark, os.path.join(data_root, "odd"), feed)
+    path = str(tmp_path / feed)
+    write_feed_csv(table, feed, path)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+    back = read_feed_csv(spark, path, feed, lenient=True)
+    layout = CSV_LAYOUTS[feed]
+    names = [n for n, _ in layout]
+    texts = {n for n, t in layout if t.simpleString() == "string"}
+    # The distance feed keeps miles as typed text; read back leniently it is a number or null.
+    if feed == "org_distance":
+        table = table.withColumn("miles", F.col("miles").try_cast("double"))
+        texts.discard("miles")
+    # The file keeps the lines in seq order; the reader numbers them 1, 2, ... by position.
+    expected = [tuple(("" if v is None else v) if n in texts else v for n, v in zip(names, r))
+                for r in table.orderBy("seq").select(*names).collect()]
+    got = [tuple(r) for r in back.orderBy("seq").select(*names).collect()]
+    assert got == expected
+    assert [r["seq"] for r in back.orderBy("seq").collect()] == list(range(1, len(expected) + 1))
