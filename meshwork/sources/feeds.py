@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meshwork.functions.positions import with_position
+from meshwork.sources.store import stage_table
 
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "members": T.StructType([
@@ -143,9 +144,10 @@ def write_feed_csv(df: DataFrame, feed: str, path: str) -> DataFrame:
     """Write a feed as one headered comma-separated text file under ``path``; returns the lines.
 
     The loader reads one file per feed, so the ordered lines are written by
-    one task; every other step runs in parallel.
+    one task; every other step runs in parallel. The numbered lines are
+    staged once, so the file and the returned lines come from one sort.
     """
-    lines = feed_csv_lines(df, feed)
+    lines = stage_table(feed_csv_lines(df, feed), "csv_lines", feed)
     lines.orderBy("position").coalesce(1).select("line").write.mode("overwrite").text(path)
     return lines
 
