@@ -186,3 +186,25 @@ def test_ranking_file_lines_follow_rank_order(spark, tmp_path):
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) > 1
     lines = [r["value"] for r in read_ranking_lines(spark, path).orderBy("position").collect()]
     assert lines == [f"disease_{r:04d}_disease\t{1.0 / r!r}" for r in range(1, 401)]
+
+
+def test_similarity_job_reads_text_and_writes_its_ranking(spark, tmp_path):
+    from meshwork.plans import corpus
+    from meshwork.sources.corpus import read_ranking_lines
+
+    # Made-up abstracts in two text files, one document continued in the second file.
+    first = ["a1 gene_q_gene disease_x_disease disease_x_disease", "a2 gene_q_gene disease_y_disease"]
+    second = ["a3 disease_x_disease disease_z_disease", "a1 disease_y_disease"]
+    src = tmp_path / "abstracts"
+    src.mkdir()
+    (src / "one.txt").write_text("\n".join(first) + "\n")
+    (src / "two.txt").write_text("\n".join(second) + "\n")
+    out = str(tmp_path / "out")
+    rows = corpus.term_similarity_text(spark, str(src), out_path=out, query_term="gene_q_gene").orderBy("rank").collect()
+    lines = spark.createDataFrame([(x,) for x in first + second], "line string")
+    expected = sim.term_similarity(tx.entity_term_counts(lines), "gene_q_gene", "disease_").orderBy("rank").collect()
+    assert [(r["rank"], r["term"]) for r in rows] == [(r["rank"], r["term"]) for r in expected]
+    assert [r["term"] for r in rows] == ["disease_y_disease", "disease_x_disease"]
+    written = [r["value"] for r in read_ranking_lines(spark, f"{out}/ranking").orderBy("position").collect()]
+    assert [w.split("\t")[0] for w in written] == [r["term"] for r in rows]
+    assert all(close(float(w.split("\t")[1]), r["similarity"]) for w, r in zip(written, rows))
