@@ -157,6 +157,10 @@ def test_indirect_colleagues_equal_brute_force(spark, seed_value):
     got = rows(rec.indirect_colleagues(seeds, wo, wa), "user_id", "candidate_id")
     assert got, "the random network should have indirect colleagues"
     assert got == sorted((s, c) for s, cs in indirect.items() for c in cs)
+    allowed = set(people[::3])
+    limited = rows(rec.indirect_colleagues(seeds, wo, wa, candidates=spark.createDataFrame(
+        [(u,) for u in sorted(allowed)], "user_id bigint")), "user_id", "candidate_id")
+    assert limited == sorted((s, c) for s, cs in indirect.items() for c in cs if c in allowed)
     paths = rows(rec.two_hop_colleagues(seeds, wo, wa), "user_id", "via_id", "candidate_id")
     assert paths == sorted((s, v, c) for s in people for v in adj[s] for c in adj[v] if c != s)
 
