@@ -54,18 +54,17 @@ def term_dot_products(weights: DataFrame, query_term: str, candidate_prefix: str
 def cosine_denominators(weights: DataFrame, query_term: str, candidate_prefix: str) -> DataFrame:
     """``query_term``, ``term``, ``denominator`` = norm(q) * norm(t) for every candidate term.
 
-    The query norm is one row, attached to each candidate through an
-    equi-join on the query term, so no product of two tables is formed.
+    The query norm enters as a scalar subquery (norms are one row per
+    term), so no product of two tables is formed; when the query term has
+    no weights the result is empty.
     """
     norms = term_norms(weights)
-    query_norm = norms.filter(F.col("term") == query_term).select(
-        F.col("term").alias("query_term"), F.col("norm").alias("_nq")
-    )
-    candidates = norms.filter(
-        F.col("term").startswith(candidate_prefix) & (F.col("term") != query_term)
-    ).withColumn("query_term", F.lit(query_term))
-    return candidates.join(query_norm, "query_term").select(
-        "query_term", "term", (F.col("_nq") * F.col("norm")).alias("denominator")
+    query_norm = norms.filter(F.col("term") == query_term).select("norm").scalar()
+    candidates = norms.filter(F.col("term").startswith(candidate_prefix) & (F.col("term") != query_term))
+    return (
+        candidates.withColumn("_nq", query_norm)
+        .filter(F.col("_nq").isNotNull())
+        .select(F.lit(query_term).alias("query_term"), "term", (F.col("_nq") * F.col("norm")).alias("denominator"))
     )
 
 

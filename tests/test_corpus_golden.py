@@ -208,3 +208,9 @@ def test_similarity_job_reads_text_and_writes_its_ranking(spark, tmp_path):
     written = [r["value"] for r in read_ranking_lines(spark, f"{out}/ranking").orderBy("position").collect()]
     assert [w.split("\t")[0] for w in written] == [r["term"] for r in rows]
     assert all(close(float(w.split("\t")[1]), r["similarity"]) for w, r in zip(written, rows))
+
+
+def test_cosine_denominators_are_empty_for_an_unknown_query_term(spark):
+    weights = tx.tfidf_weights(counts_of(spark, SMALL))
+    assert sim.cosine_denominators(weights, "t_absent", "t").count() == 0
+    assert sim.cosine_denominators(weights, "t1", "t").count() == 6
