@@ -11,8 +11,10 @@ pieces that are cheap to get:
   partitions, a table with one row per partition (small by construction,
   so it is safe to broadcast).
 
-The sorted data is read once per branch through a reused exchange; nothing
-is collected to the driver.
+The sorted rows are written once with these two tags as stored columns, and
+both pieces are read from that table. Sorting twice instead would not do: a
+range sort picks its bounds anew for every plan, so the tags of one sort do
+not fit the partition sizes of another.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meshwork.sources.store import stage_table
+
 _PART = "_position_part"
 _ROW = "_position_row"
 
@@ -37,10 +41,13 @@ def with_position(
     ``order`` must decide every pair of rows for the numbering to be unique
     up to rows that are equal in every ordering column.
     """
-    ordered = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias(_PART),
-        F.monotonically_increasing_id().alias(_ROW),
+    ordered = stage_table(
+        df.orderBy(*order).select(
+            "*",
+            F.spark_partition_id().alias(_PART),
+            F.monotonically_increasing_id().alias(_ROW),
+        ),
+        "positions",
     )
     sizes = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
