@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from meshwork.llm.hashing import mix, span_hashes, text_buffers
 
 #: Text whose distinct words share their lattices.
-LATTICE_TEXT_BYTES = 8 << 20
+LATTICE_TEXT_BYTES = 2 << 20
 
 _SPACE = 0x2581  # the sign that stands for a space in pieces
 _STEP = np.uint64(0x9E3779B97F4A7C15)
