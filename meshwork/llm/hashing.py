@@ -45,11 +45,20 @@ def _power_table(step: np.uint64, n: int) -> np.ndarray:
     return _powers[int(step)][:n]
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span ``values[start:end]``."""
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Prefix sums of ``values`` that ``hashes_from`` takes, for hashing many sets of spans."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power_table(_STEP, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_STEP_INVERSE, len(values) + 1)[starts])
+    return sums
+
+
+def hashes_from(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _power_table(_STEP_INVERSE, len(sums))[starts])
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span ``values[start:end]``."""
+    return hashes_from(running_sums(values), starts, ends)
 
 
 class Words(NamedTuple):

@@ -34,10 +34,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meshwork.llm.hashing import mix, span_hashes, text_buffers
+from meshwork.llm.hashing import hashes_from, mix, running_sums, span_hashes, text_buffers
 
 #: Text whose distinct words share their lattices.
-LATTICE_TEXT_BYTES = 2 << 20
+LATTICE_TEXT_BYTES = 3 << 20
 
 _SPACE = 0x2581  # the sign that stands for a space in pieces
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -104,11 +104,11 @@ class Lattice:
         source = np.repeat(starts - self.begin, length) + np.arange(size)
         left = np.repeat(self.begin + length, length) - np.arange(size)  # characters to the word's end
         self.points, self.left = points[source], left
-        values = mix(self.points.astype(np.uint64) + np.uint64(1))
+        sums = running_sums(mix(self.points.astype(np.uint64) + np.uint64(1)))
         self.id = np.full((size, width), -1, np.int32)
         for n in range(1, width + 1):
             at = np.flatnonzero(left >= n)
-            self.id[at, n - 1] = pieces.find(span_hashes(values, at, at + n))
+            self.id[at, n - 1] = pieces.find(hashes_from(sums, at, at + n))
         score = np.where(self.id >= 0, pieces.log_p[self.id], -np.inf).astype(np.float32)
         score[self.id[:, 0] < 0, 0] = pieces.log_unknown
         #: Chance that the next piece has at most so many characters.
