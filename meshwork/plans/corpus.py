@@ -8,13 +8,15 @@ text files (``*_text`` variants), and return DataFrames.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.functions.positions import with_position
 from meshwork.operators import similarity as sim
 from meshwork.operators import text as tx
-from meshwork.sources.corpus import read_corpus_table, read_corpus_text, write_ranking
+from meshwork.sources.corpus import read_corpus_table, read_corpus_text, read_ranking_lines, write_ranking
 from meshwork.sources.store import job_dir, stage_table
 
 # The similarity job's query term, candidate prefix and the all-pairs run's sizes.
@@ -131,6 +133,16 @@ def term_similarity(spark: SparkSession, root: str) -> DataFrame:
     return sim.term_similarity(_stored_counts(spark, root), QUERY_TERM, CANDIDATE_PREFIX, tx.KEEP_TF)
 
 
+def similarity_ranking_file(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Save the ranking of ``term_similarity`` as text and return its lines as read back, in order."""
+    out_path = out_path or job_dir(spark, "similarity_ranking", uuid.uuid4().hex)
+    write_ranking(term_similarity(spark, root), out_path)
+    fields = F.split("value", "\t")
+    return read_ranking_lines(spark, out_path).select(
+        "position", fields[0].alias("term"), fields[1].cast("double").alias("similarity")
+    )
+
+
 def term_similarity_drop_mode(spark: SparkSession, root: str) -> DataFrame:
     return sim.term_similarity(_stored_counts(spark, root), QUERY_TERM, CANDIDATE_PREFIX, tx.DROP)
 

@@ -86,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def _versions(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
     """(all version numbers, committed version numbers) under ``root``."""
     fs, hroot = _hadoop_path(spark, root)
