@@ -1,8 +1,11 @@
 """Exact Jaccard join of documents on word shingles by a token-group matrix.
 
 Two documents link when their sets of distinct word shingles have a Jaccard
-similarity of at least the threshold. The join works in three steps:
+similarity of at least the threshold. The join works in four steps:
 
+0. Setting aside. A document can link with nothing if more of its shingles
+   than the threshold allows occur in no other document. A fixed part of all
+   shingles is enough to tell this of most documents without a partner.
 1. Grouping. A document's shingles are dealt by hash into parts, one more than
    the shingles in which two linked documents of its size can differ. So any
    two linked documents agree in one whole part, and documents that agree in a
@@ -113,6 +116,47 @@ def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[new], least, pairs[0], pairs[1]
 
 
+def with_possible_partner(texts: DataFrame, shingle: int, percent: int, partitions: int) -> DataFrame:
+    """Rows of ``texts`` whose shingles occur elsewhere often enough for a link (step 0).
+
+    Looks at the shingles in a hash range that holds two and a half times as
+    many as a linked document may lack, so unrelated documents fail by far.
+    """
+    limit = np.uint64(int(min(0.999, 2.5 * (100 - percent) / 100) * 2**64))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                hashes, first = shingle_sets(batch.column("text"), shingle)
+                row = np.repeat(batch.column("row").to_numpy(), np.diff(first))
+                use = mix(hashes ^ np.uint64(0x2545F4914F6CDD1D)) < limit
+                found, at, n = np.unique(hashes[use], return_index=True, return_counts=True)
+                # One row speaks for a shingle that several documents here have.
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(row[use][at]), pa.array(n > 1)], ["key", "row", "shared"])
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
+        if columns:
+            key, row, shared = (np.concatenate(x) for x in zip(*columns))
+            _, at, n = np.unique(key, return_index=True, return_counts=True)
+            rows, count = np.unique(row[at[(n == 1) & ~shared[at]]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(count)], ["row", "alone"])
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                size = np.diff(shingle_sets(batch.column("text"), shingle)[1])
+                keep = 100 * batch.column("alone").to_numpy() <= (100 - percent) * size
+                yield batch.select(["doc_id", "text"]).filter(pa.array(keep))
+
+    rows = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    lacking = (
+        rows.select("row", "text").mapInArrow(keys, "key long, row long, shared boolean")
+        .repartition(partitions, "key").mapInArrow(alone, "row long, alone long").groupBy("row").agg(F.sum("alone").alias("alone")))
+    return rows.join(lacking, "row", "left").select("doc_id", "text", F.coalesce("alone", F.lit(0)).cast("long").alias("alone")).mapInArrow(
+        possible, "doc_id long, text string")
+
+
 def linked(first: np.ndarray, hashes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sets, one from ``left`` and one from ``right``, that reach the threshold."""
     size = np.diff(first)
@@ -155,9 +199,10 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     component_id is the smallest doc_id reachable by links, itself included;
     n_links counts the other shingle sets that the document's set links with.
     """
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = size // PARTITION_TEXT_BYTES + 1
+    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = stage_table(with_possible_partner(texts, shingle, percent, partitions), "possible_partners")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
