@@ -106,29 +106,36 @@ class Lattice:
         self.points, self.left = points[source], left
         sums = running_sums(mix(self.points.astype(np.uint64) + np.uint64(1)))
         self.id = np.full((size, width), -1, np.int32)
+        score = np.full((size, width), -np.inf, np.float32)
+        at = np.arange(size)
         for n in range(1, width + 1):
-            at = np.flatnonzero(left >= n)
-            self.id[at, n - 1] = pieces.find(hashes_from(sums, at, at + n))
-        score = np.where(self.id >= 0, pieces.log_p[self.id], -np.inf).astype(np.float32)
+            at = at[left[at] >= n]
+            ids = pieces.find(hashes_from(sums, at, at + n))
+            hit = np.flatnonzero(ids >= 0)
+            self.id[at[hit], n - 1] = ids[hit]
+            score[at[hit], n - 1] = pieces.log_p[ids[hit]]
         score[self.id[:, 0] < 0, 0] = pieces.log_unknown
         #: Chance that the next piece has at most so many characters.
         self.upto = np.zeros((size, width), np.float32)
         after = np.zeros(size + width + 1)  # log mass of all ways to finish the word from here
+        next_after = np.lib.stride_tricks.sliding_window_view(after[1:], width)
         by_left = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(1, int(left.max(initial=0)) + 2))
         for a, b in zip(bounds[:-1], bounds[1:]):
             at = by_left[a:b]
             n = min(width, int(left[at[0]]))
-            going_on = after[at[:, None] + np.arange(1, n + 1)]
+            mass = next_after[at]
             if n == left[at[0]]:
-                going_on[:, n - 1] = 0  # the word ends there
-            mass = score[at, :n] + going_on
+                mass[:, n - 1] = 0  # the word ends there
+            mass += score[at]
             top = mass.max(1)
-            share = np.exp(mass - top[:, None])
-            total = share.sum(1)
+            mass -= top[:, None]
+            share = np.cumsum(np.exp(mass.astype(np.float32)), 1)
+            total = share[:, -1]
             after[at] = top + np.log(total)
-            self.upto[at, :n] = np.cumsum(share, 1) / total[:, None]
-            self.upto[at, n - 1 :] = 1
+            share /= total[:, None]
+            share[:, n - 1 :] = 1
+            self.upto[at] = share
 
     def chance(self, at: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Chance that the piece at ``at`` has ``n`` characters."""
@@ -164,26 +171,30 @@ def bounded_gumbel(location: np.ndarray, bound: float, u: np.ndarray) -> np.ndar
 class Drawn:
     """One drawn segmentation, with a bound for each subtree that branches off it."""
 
-    def __init__(self, lattice: Lattice, place: np.ndarray, length: np.ndarray, score: float, key: np.uint64, branch: int, ruled_out: tuple[int, ...]):
+    def __init__(self, lattice: Lattice, place: np.ndarray, length: np.ndarray, score: float, key: np.uint64, branch: int = 0, ruled_out: tuple[int, ...] = (), parent: Drawn | None = None):
         self.place, self.length, self.score, self.branch = place, length, score, branch
         self.ruled_out = (*ruled_out, int(length[branch])) if len(length) else ()
-        chance = np.clip(lattice.chance(place, length).astype(np.float64), 1e-30, 1)
-        before = np.concatenate(([0.0], np.cumsum(np.log(chance))))
-        self.log_p = before[-1]
+        chance = np.clip(lattice.chance(place[branch:], length[branch:]).astype(np.float64), 1e-30, 1)
+        #: Log probability of the pieces before each place; up to the branch they are the parent's.
+        self.before = np.concatenate((parent.before[:branch] if parent else [], np.cumsum(np.concatenate(([parent.before[branch] if parent else 0.0], np.log(chance))))))
+        self.log_p = self.before[-1]
         rest = 1 - chance
         if len(ruled_out):
             at = np.full(len(self.ruled_out), place[branch])
-            rest[branch] = 1 - lattice.chance(at, np.array(self.ruled_out)).sum(dtype=np.float64)
+            rest[0] = 1 - lattice.chance(at, np.array(self.ruled_out)).sum(dtype=np.float64)
         rest[rest < 1e-6] = 0  # no other piece fits here
         with np.errstate(divide="ignore"):
-            location = before[:-1] + np.log(rest)
-        self.bounds = bounded_gumbel(location, score, uniform(np.array([key]) + np.arange(len(chance), dtype=np.uint64) * _STEP))
-        self.bounds[:branch] = -np.inf
+            location = self.before[branch:-1] + np.log(rest)
+        #: Best perturbed score of what branches off at each place from ``branch`` on.
+        self.bounds = bounded_gumbel(location, score, uniform(key + np.arange(branch, len(place), dtype=np.uint64) * _STEP))
         self.bounds[rest == 0] = -np.inf
 
     def best(self) -> float:
         return float(self.bounds.max(initial=-np.inf))
 
+    def best_branch(self) -> int:
+        return self.branch + int(self.bounds.argmax())
+
 
 def sample_texts(pieces: Pieces, texts: pa.Array, seeds: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(text, rank, token ids, log probability, log chance of inclusion) of each text's samples."""
@@ -213,40 +224,49 @@ def sample_texts(pieces: Pieces, texts: pa.Array, seeds: np.ndarray, k: int) ->
 
     found: dict[int, list[Drawn]] = {int(i): [] for i in filled}
     for rank in range(k):
-        keys = mix(seeds[text_of] + steps_of(rank + 1)) + (order << np.uint64(24))
-        place, length, begin = lattice.draw(distinct, keys)
+        fresh = words_of[:-1].copy()  # each text's first word to draw
+        sources: dict[int, Drawn] = {}
+        if rank:
+            fresh = words_of[1:].copy()
+            for i, paths in found.items():
+                source = max(paths, key=Drawn.best)
+                if source.best() > -np.inf:  # else no other segmentation is left
+                    sources[i] = source
+                    fresh[i] = words_of[i] + source_word(lattice, source, source.best_branch()) + 1
+        drawn = np.cumsum(np.concatenate(([0], words_of[1:] - fresh)))
+        words = np.repeat(fresh - drawn[:-1], np.diff(drawn)) + np.arange(drawn[-1])
+        place, length, begin = lattice.draw(distinct[words], mix(seeds[text_of[words]] + steps_of(rank + 1)) + (order[words] << np.uint64(24)))
+        keys = mix(seeds + np.uint64(1000 + rank))
         for i, paths in found.items():
-            a, b = begin[words_of[i]], begin[words_of[i + 1]]
-            key = mix(seeds[i : i + 1] + np.uint64(1000 + rank))[0]
+            a, b = begin[drawn[i]], begin[drawn[i + 1]]
+            key = keys[i]
             if not rank:
-                score = float(-np.log(-np.log(uniform(np.array([key])))[0]))
-                paths.append(Drawn(lattice, place[a:b], length[a:b], score, key, 0, ()))
+                score = float(-np.log(-np.log(uniform(keys[i : i + 1])))[0])
+                paths.append(Drawn(lattice, place[a:b], length[a:b], score, key))
+                continue
+            source = sources.get(i)
+            if source is None:
                 continue
-            source = max(paths, key=Drawn.best)
-            score = source.best()
-            if score == -np.inf:
-                continue  # no other segmentation is left
-            at = int(source.bounds.argmax())
-            source.bounds[at] = -np.inf
+            score, at = source.best(), source.best_branch()
+            source.bounds[at - source.branch] = -np.inf
             ruled_out = source.ruled_out if at == source.branch else (int(source.length[at]),)
             here = int(source.place[at])
             new_place, new_length = [], []
             left, step = int(lattice.left[here]), 0
             while left:  # the rest of the word where it branches off
-                chance = np.diff(lattice.upto[here], prepend=0).astype(np.float64)
+                chance = lattice.upto[here].astype(np.float64)
+                chance[1:] -= chance[:-1].copy()
                 if not step:
                     chance[np.array(ruled_out) - 1] = 0
                 total = np.cumsum(chance)
                 step += 1
-                n = int(np.searchsorted(total, uniform(np.array([key]) + steps_of(step))[0] * total[-1], side="right")) + 1
+                n = int(np.searchsorted(total, uniform(keys[i : i + 1] + steps_of(step))[0] * total[-1], side="right")) + 1
                 new_place.append(here)
                 new_length.append(n)
                 here, left = here + n, left - n
-            word_at = words_of[i] + source_word(lattice, source, at)
-            fresh = begin[word_at + 1]
             paths.append(Drawn(
-                lattice, np.concatenate((source.place[:at], new_place, place[fresh:b])).astype(np.int64),
-                np.concatenate((source.length[:at], new_length, length[fresh:b])).astype(np.int64), score, key, at, ruled_out))
+                lattice, np.concatenate((source.place[:at], new_place, place[a:b])).astype(np.int64),
+                np.concatenate((source.length[:at], new_length, length[a:b])).astype(np.int64), score, key, at, ruled_out, source))
     for i, paths in found.items():
         limit = max(p.best() for p in paths)
         for rank, path in enumerate(paths, 1):
