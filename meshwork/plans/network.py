@@ -228,15 +228,18 @@ def names_csv_export(spark: SparkSession, root: str, out_dir: str | None = None)
     return write_feed_csv(_feed(spark, root, "members"), "members", f"{out_dir}/names")
 
 
-def feed_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write all six loader feeds as headered comma-separated files, one file per feed.
+def feed_csv_export(
+    spark: SparkSession, root: str, out_dir: str | None = None, lines_per_file: int = 1_000_000
+) -> DataFrame:
+    """Write all six loader feeds as headered comma-separated files, one folder per feed.
 
     Each feed goes to ``<out_dir>/<file name>`` (``names.csv``, ``orgs.csv``,
-    ...). Returns (``feed``, ``position``, ``line``) for every written line.
+    ...), in files of up to ``lines_per_file`` lines and a header each.
+    Returns (``feed``, ``position``, ``line``) for the header and every row.
     """
     out_dir = out_dir or job_dir(spark, "export")
     written = [
-        write_feed_csv(_feed(spark, root, feed), feed, f"{out_dir}/{name}").select(
+        write_feed_csv(_feed(spark, root, feed), feed, f"{out_dir}/{name}", lines_per_file).select(
             F.lit(feed).alias("feed"), "position", "line"
         )
         for feed, (name, _) in CSV_FILES.items()

@@ -140,15 +140,30 @@ def feed_csv_lines(df: DataFrame, feed: str) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_feed_csv(df: DataFrame, feed: str, path: str) -> DataFrame:
-    """Write a feed as one headered comma-separated text file under ``path``; returns the lines.
-
-    The loader reads one file per feed, so the ordered lines are written by
-    one task; every other step runs in parallel. The numbered lines are
-    staged once, so the file and the returned lines come from one sort.
+def write_feed_csv(df: DataFrame, feed: str, path: str, lines_per_file: int | None = None) -> DataFrame:
+    """Write a feed as headered comma-separated text under ``path``; returns the lines.
+
+    Without ``lines_per_file`` one task writes the feed as one file. With it,
+    each run of so many lines becomes a file of its own, header included, in
+    a folder ``part=0000000000``, ``part=0000000001``, ...; tasks write them in
+    parallel, and ``read_feed_csv`` reads them back in order. The numbered
+    lines are staged once, so the files and the returned lines come from one
+    sort.
     """
     lines = stage_table(feed_csv_lines(df, feed), "csv_lines", feed)
-    lines.orderBy("position").coalesce(1).select("line").write.mode("overwrite").text(path)
+    if lines_per_file is None:
+        lines.orderBy("position").coalesce(1).select("line").write.mode("overwrite").text(path)
+        return lines
+    files = max(1, -(-(lines.count() - 1) // lines_per_file))
+    body = lines.filter("position > 0").withColumn("number", F.expr(f"(position - 1) div {lines_per_file}"))
+    headers = df.sparkSession.range(files).select(
+        F.lit(0).cast("long").alias("position"), F.lit(CSV_FILES[feed][1]).alias("line"), F.col("id").alias("number"))
+    (
+        body.unionByName(headers)
+        .withColumn("part", F.lpad(F.col("number").cast("string"), 10, "0"))
+        .repartition(files, "part").sortWithinPartitions("part", "position")
+        .select("part", "line").write.mode("overwrite").partitionBy("part").text(path)
+    )
     return lines
 
 

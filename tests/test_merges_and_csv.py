@@ -124,3 +124,36 @@ def test_every_feed_csv_round_trip(spark, data_root, tmp_path, feed):
     got = [tuple(r) for r in back.orderBy("seq").select(*names).collect()]
     assert got == expected
     assert [r["seq"] for r in back.orderBy("seq").collect()] == list(range(1, len(expected) + 1))
+
+
+def test_profiles_load_from_csv_files(spark, data_root, tmp_path):
+    from meshwork.operators import profiles as prof
+    from meshwork.plans.profiles import load_csv_profiles
+    from meshwork.sources.feeds import PROFILE_FEEDS, read_feeds
+
+    root = os.path.join(data_root, "sf0.001")
+    network.feed_csv_export(spark, root, str(tmp_path / "feeds"), lines_per_file=300)
+    assert len(os.listdir(tmp_path / "feeds" / "interests.csv")) > 4  # several files, each with a header
+    feeds = read_feeds(spark, root, PROFILE_FEEDS)
+    expected = prof.profile_view(prof.build_profiles(*(feeds[name].fillna("") for name in PROFILE_FEEDS)))
+    loaded = load_csv_profiles(spark, str(tmp_path / "feeds"), str(tmp_path / "profiles"))
+    as_text = lambda df: sorted(repr([sorted(v.items()) if isinstance(v, dict) else sorted(v, key=repr) if isinstance(v, list) else v
+                                      for v in r]) for r in df.collect())
+    assert as_text(loaded) == as_text(expected)
+
+
+def test_large_interest_group_is_paired_in_blocks(spark):
+    from meshwork.operators.recommend import match_evidence, split_large_groups
+
+    # Made-up members of one organization who share an interest, and two of another one.
+    people = [(i, "Acme" if i < 40 else "Bolt") for i in range(42)]
+    work_at = spark.createDataFrame(people, "user_id bigint, organization string")
+    interests = spark.createDataFrame([(i, "Chess", i % 10) for i in range(42)], "user_id bigint, interest string, level int")
+    distance = spark.createDataFrame([], "org_a string, org_b string, closeby boolean")
+    got = {(r["user_id"], r["candidate_id"], r["level"], r["other_level"])
+           for r in match_evidence(None, work_at, distance, interests, block=5).collect()}
+    assert got == {(a, b, a % 10, b % 10) for a, x in people for b, y in people if a != b and x == y}
+    side = work_at.join(interests, "user_id")
+    _, candidates = split_large_groups(side, side.withColumnRenamed("user_id", "candidate_id"), 5)
+    assert candidates.filter("organization = 'Acme'").select("block").distinct().count() > 4
+    assert {r["block"] for r in candidates.filter("organization = 'Bolt'").collect()} == {0}
