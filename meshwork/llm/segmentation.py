@@ -13,8 +13,8 @@ the next segmentation comes from the subtree with the highest bound. The
 sequences found this way are a sample without replacement.
 
 Pieces of these vocabularies never run on into the next word, so words are
-segmented independently: the lattice of a distinct word is built once for some
-megabytes of text. Piece probabilities follow Zipf's law in the vocabulary's
+segmented independently: the lattice of a distinct word is built once for a
+megabyte of text. Piece probabilities follow Zipf's law in the vocabulary's
 merge order, as the vocabulary stores ranks only. Characters outside the
 vocabulary become byte pieces.
 
@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from meshwork.llm.hashing import hashes_from, mix, running_sums, span_hashes, text_buffers
 
 #: Text whose distinct words share their lattices.
-LATTICE_TEXT_BYTES = 3 << 20
+LATTICE_TEXT_BYTES = 1 << 20
 
 _SPACE = 0x2581  # the sign that stands for a space in pieces
 _STEP = np.uint64(0x9E3779B97F4A7C15)
