@@ -94,72 +94,96 @@ class Pieces:
 
 
 class Lattice:
-    """Segmentations of many words: at each character, which pieces go on and how likely."""
+    """Segmentations of many words: from each character on, which pieces may follow and how likely.
+
+    Characters are states, numbered by how many are left of their word, so that
+    one pass from the words' ends sums up all ways to finish them. The pieces of
+    a state lie together, longest first.
+    """
 
     def __init__(self, pieces: Pieces, points: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         """``points`` are code points; the spans are distinct words."""
         length = ends - starts
-        self.begin = np.cumsum(length) - length
-        size, width = int(length.sum()), pieces.longest
-        source = np.repeat(starts - self.begin, length) + np.arange(size)
-        left = np.repeat(self.begin + length, length) - np.arange(size)  # characters to the word's end
-        self.points, self.left = points[source], left
-        sums = running_sums(mix(self.points.astype(np.uint64) + np.uint64(1)))
-        self.id = np.full((size, width), -1, np.int32)
-        score = np.full((size, width), -np.inf, np.float32)
-        at = np.arange(size)
-        for n in range(1, width + 1):
+        begin = np.cumsum(length) - length
+        self.end = size = int(length.sum())
+        points = points[np.repeat(starts - begin, length) + np.arange(size)]
+        left = np.repeat(begin + length, length) - np.arange(size)  # characters to the word's end
+        sums = running_sums(mix(points.astype(np.uint64) + np.uint64(1)))
+        found, count, at = [], np.ones(size, np.int32), np.arange(size)
+        for n in range(1, pieces.longest + 1):
             at = at[left[at] >= n]
             ids = pieces.find(hashes_from(sums, at, at + n))
+            if n == 1:  # every character can stand alone, if need be as bytes
+                found.append((at, ids))
+                continue
             hit = np.flatnonzero(ids >= 0)
-            self.id[at[hit], n - 1] = ids[hit]
-            score[at[hit], n - 1] = pieces.log_p[ids[hit]]
-        score[self.id[:, 0] < 0, 0] = pieces.log_unknown
-        #: Chance that the next piece has at most so many characters.
-        self.upto = np.zeros((size, width), np.float32)
-        after = np.zeros(size + width + 1)  # log mass of all ways to finish the word from here
-        next_after = np.lib.stride_tricks.sliding_window_view(after[1:], width)
-        by_left = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[by_left], np.arange(1, int(left.max(initial=0)) + 2))
+            found.append((at[hit], ids[hit]))
+            count[at[hit]] += 1
+
+        order = np.argsort(left.astype(np.min_scalar_type(int(left.max(initial=0)))), kind="stable")
+        state = np.full(size + 1, size, np.int32)
+        state[order] = np.arange(size)
+        self.start, self.points = state[begin], points[order]
+        self.first = np.concatenate(([0], np.cumsum(count[order])))  # each state's first piece
+        free = self.first[state[:-1]]
+        self.id, self.next = np.empty(self.first[-1], np.int32), np.empty(self.first[-1], np.int32)
+        for n, (at, ids) in reversed(list(enumerate(found, 1))):
+            place = free[at]
+            free[at] += 1
+            self.id[place] = ids
+            self.next[place] = np.where(left[at] == n, size, state[at + n])
+
+        #: Log chance of each piece, given its state.
+        self.log_chance = np.where(self.id < 0, pieces.log_unknown, pieces.log_p[self.id])
+        after = np.zeros(size + 1)  # log mass of all ways to finish the word from here
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(left)[1:])))
         for a, b in zip(bounds[:-1], bounds[1:]):
-            at = by_left[a:b]
-            n = min(width, int(left[at[0]]))
-            mass = next_after[at]
-            if n == left[at[0]]:
-                mass[:, n - 1] = 0  # the word ends there
-            mass += score[at]
-            top = mass.max(1)
-            mass -= top[:, None]
-            share = np.cumsum(np.exp(mass.astype(np.float32)), 1)
-            total = share[:, -1]
-            after[at] = top + np.log(total)
-            share /= total[:, None]
-            share[:, n - 1 :] = 1
-            self.upto[at] = share
-
-    def chance(self, at: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Chance that the piece at ``at`` has ``n`` characters."""
-        return self.upto[at, n - 1] - np.where(n > 1, self.upto[at, n - 2], 0)
-
-    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A random segmentation of each word: place and length of its pieces, and each word's first."""
-        at, active = self.begin[words].copy(), np.arange(len(words))
-        left, steps = self.left[at].copy(), []
+            here = slice(self.first[a], self.first[b])
+            firsts, counts = self.first[a:b] - self.first[a], np.diff(self.first[a : b + 1])
+            mass = self.log_chance[here] + after[self.next[here]]
+            top = np.maximum.reduceat(mass, firsts)
+            after[a:b] = top + np.log(np.add.reduceat(np.exp(mass - np.repeat(top, counts)), firsts))
+            self.log_chance[here] = mass - np.repeat(after[a:b], counts)
+        #: Chance of each piece or one before it in its state.
+        total = np.concatenate(([0], np.cumsum(np.exp(self.log_chance), dtype=np.float64)))
+        self.upto = (total[1:] - np.repeat(total[self.first[:-1]], np.diff(self.first))).astype(np.float32)
+        self.upto[self.first[1:] - 1] = 1
+
+    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random segmentation of each word into pieces of the lattice, and each word's first."""
+        state, active, steps = self.start[words], np.arange(len(words)), []
         count = np.zeros(len(words), np.int64)
         while len(active):
-            here = at[active]
-            u = uniform(keys[active] + steps_of(len(steps) + 1)).astype(np.float32)
-            n = np.minimum((self.upto[here] < u[:, None]).sum(1) + 1, left[active])
-            steps.append((active, here, n))
-            at[active] += n
-            left[active] -= n
+            u = uniform(keys[active] + steps_of(len(steps) + 1))
+            piece = self.first[state]
+            later = np.flatnonzero(self.upto[piece] < u)
+            while len(later):
+                piece[later] += 1
+                later = later[self.upto[piece[later]] < u[later]]
+            steps.append((active, piece))
             count[active] += 1
-            active = active[left[active] > 0]
+            state = self.next[piece]
+            unfinished = state < self.end
+            active, state = active[unfinished], state[unfinished]
         first = np.concatenate(([0], np.cumsum(count)))
-        place, length = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64)
-        for i, (which, here, n) in enumerate(steps):
-            place[first[which] + i], length[first[which] + i] = here, n
-        return place, length, first
+        path = np.empty(first[-1], np.int32)
+        for i, (which, piece) in enumerate(steps):
+            path[first[which] + i] = piece
+        return path, first
+
+    def draw_other(self, piece: int, ruled_out: tuple[int, ...], key: np.ndarray) -> list[int]:
+        """A random way to finish a word from the state of ``piece``, not going on with a piece ruled out."""
+        state, path = int(np.searchsorted(self.first, piece, side="right")) - 1, []
+        while state < self.end:
+            first = self.first[state]
+            chance = np.exp(self.log_chance[first : self.first[state + 1]].astype(np.float64))
+            if not path:
+                chance[np.array(ruled_out) - first] = 0
+            total = np.cumsum(chance)
+            u = uniform(key + steps_of(len(path) + 1))[0]
+            path.append(int(first + np.searchsorted(total, u * total[-1], side="right")))
+            state = int(self.next[path[-1]])
+        return path
 
 
 def bounded_gumbel(location: np.ndarray, bound: float, u: np.ndarray) -> np.ndarray:
@@ -171,22 +195,22 @@ def bounded_gumbel(location: np.ndarray, bound: float, u: np.ndarray) -> np.ndar
 class Drawn:
     """One drawn segmentation, with a bound for each subtree that branches off it."""
 
-    def __init__(self, lattice: Lattice, place: np.ndarray, length: np.ndarray, score: float, key: np.uint64, branch: int = 0, ruled_out: tuple[int, ...] = (), parent: Drawn | None = None):
-        self.place, self.length, self.score, self.branch = place, length, score, branch
-        self.ruled_out = (*ruled_out, int(length[branch])) if len(length) else ()
-        chance = np.clip(lattice.chance(place[branch:], length[branch:]).astype(np.float64), 1e-30, 1)
+    def __init__(self, lattice: Lattice, path: np.ndarray, score: float, key: np.uint64, branch: int = 0, ruled_out: tuple[int, ...] = (), parent: Drawn | None = None):
+        self.path, self.score, self.branch = path, score, branch
+        self.ruled_out = (*ruled_out, int(path[branch]))
+        log_chance = lattice.log_chance[path[branch:]].astype(np.float64)
         #: Log probability of the pieces before each place; up to the branch they are the parent's.
-        self.before = np.concatenate((parent.before[:branch] if parent else [], np.cumsum(np.concatenate(([parent.before[branch] if parent else 0.0], np.log(chance))))))
+        self.before = np.concatenate((parent.before[: branch + 1] if parent else [0.0], log_chance))
+        np.cumsum(self.before[branch:], out=self.before[branch:])
         self.log_p = self.before[-1]
-        rest = 1 - chance
-        if len(ruled_out):
-            at = np.full(len(self.ruled_out), place[branch])
-            rest[0] = 1 - lattice.chance(at, np.array(self.ruled_out)).sum(dtype=np.float64)
+        rest = -np.expm1(log_chance)
+        if ruled_out:
+            rest[0] = 1 - np.exp(lattice.log_chance[list(self.ruled_out)].astype(np.float64)).sum()
         rest[rest < 1e-6] = 0  # no other piece fits here
         with np.errstate(divide="ignore"):
             location = self.before[branch:-1] + np.log(rest)
         #: Best perturbed score of what branches off at each place from ``branch`` on.
-        self.bounds = bounded_gumbel(location, score, uniform(key + np.arange(branch, len(place), dtype=np.uint64) * _STEP))
+        self.bounds = bounded_gumbel(location, score, uniform(key + np.arange(branch, len(path), dtype=np.uint64) * _STEP))
         self.bounds[rest == 0] = -np.inf
 
     def best(self) -> float:
@@ -235,59 +259,47 @@ def sample_texts(pieces: Pieces, texts: pa.Array, seeds: np.ndarray, k: int) ->
                     fresh[i] = words_of[i] + source_word(lattice, source, source.best_branch()) + 1
         drawn = np.cumsum(np.concatenate(([0], words_of[1:] - fresh)))
         words = np.repeat(fresh - drawn[:-1], np.diff(drawn)) + np.arange(drawn[-1])
-        place, length, begin = lattice.draw(distinct[words], mix(seeds[text_of[words]] + steps_of(rank + 1)) + (order[words] << np.uint64(24)))
+        path, begin = lattice.draw(distinct[words], mix(seeds[text_of[words]] + steps_of(rank + 1)) + (order[words] << np.uint64(24)))
         keys = mix(seeds + np.uint64(1000 + rank))
         for i, paths in found.items():
-            a, b = begin[drawn[i]], begin[drawn[i + 1]]
-            key = keys[i]
+            rest, key = path[begin[drawn[i]] : begin[drawn[i + 1]]], keys[i]
             if not rank:
                 score = float(-np.log(-np.log(uniform(keys[i : i + 1])))[0])
-                paths.append(Drawn(lattice, place[a:b], length[a:b], score, key))
+                paths.append(Drawn(lattice, rest, score, key))
                 continue
             source = sources.get(i)
             if source is None:
                 continue
             score, at = source.best(), source.best_branch()
             source.bounds[at - source.branch] = -np.inf
-            ruled_out = source.ruled_out if at == source.branch else (int(source.length[at]),)
-            here = int(source.place[at])
-            new_place, new_length = [], []
-            left, step = int(lattice.left[here]), 0
-            while left:  # the rest of the word where it branches off
-                chance = lattice.upto[here].astype(np.float64)
-                chance[1:] -= chance[:-1].copy()
-                if not step:
-                    chance[np.array(ruled_out) - 1] = 0
-                total = np.cumsum(chance)
-                step += 1
-                n = int(np.searchsorted(total, uniform(keys[i : i + 1] + steps_of(step))[0] * total[-1], side="right")) + 1
-                new_place.append(here)
-                new_length.append(n)
-                here, left = here + n, left - n
-            paths.append(Drawn(
-                lattice, np.concatenate((source.place[:at], new_place, place[a:b])).astype(np.int64),
-                np.concatenate((source.length[:at], new_length, length[a:b])).astype(np.int64), score, key, at, ruled_out, source))
+            ruled_out = source.ruled_out if at == source.branch else (int(source.path[at]),)
+            word = np.array(lattice.draw_other(int(source.path[at]), ruled_out, keys[i : i + 1]), np.int32)
+            paths.append(Drawn(lattice, np.concatenate((source.path[:at], word, rest)), score, key, at, ruled_out, source))
     for i, paths in found.items():
         limit = max(p.best() for p in paths)
         for rank, path in enumerate(paths, 1):
             # Chance that a sequence's own perturbed score passes the first one left out.
             gap = path.log_p - limit
             inclusion = gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700.0)))))
-            yield i, rank, token_ids(pieces, lattice, path), path.log_p, inclusion
+            yield i, rank, token_ids(pieces, lattice, path.path), path.log_p, inclusion
 
 
-def source_word(lattice: Lattice, path: Drawn, at: int) -> int:
+def source_word(lattice: Lattice, drawn: Drawn, at: int) -> int:
     """Number of the word, within its text, that holds piece ``at``."""
-    return int(np.count_nonzero(lattice.left[path.place[:at]] == path.length[:at]))
+    return int(np.count_nonzero(lattice.next[drawn.path[:at]] == lattice.end))
 
 
-def token_ids(pieces: Pieces, lattice: Lattice, path: Drawn) -> np.ndarray:
-    ids = lattice.id[path.place, path.length - 1]
+def token_ids(pieces: Pieces, lattice: Lattice, path: np.ndarray) -> np.ndarray:
+    ids = lattice.id[path]
     unknown = np.flatnonzero(ids < 0)
     if len(unknown):
-        spelled = [pieces.byte_id[list(chr(p).encode())] for p in lattice.points[path.place[unknown]]]
-        parts = np.split(ids, unknown)
-        ids = np.concatenate([parts[0], *(x for s, rest in zip(spelled, parts[1:]) for x in (s, rest[1:]))])
+        points = lattice.points[np.searchsorted(lattice.first, path[unknown], side="right") - 1]
+        spelled = np.frombuffer(points.astype(np.uint32).tobytes().decode("utf-32-le").encode(), np.uint8)
+        size = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+        width = np.ones(len(ids), np.int64)
+        width[unknown] = size
+        ids = np.repeat(ids, width)
+        ids[ids < 0] = pieces.byte_id[spelled]
     return ids
 
 
