@@ -164,3 +164,46 @@ def graph_elements(
         "interested_in": interested_in_edges(interests, members),
         "colleague": colleague_edges(working_on, work_at),
     }
+
+
+def organization_partnerships(working_on: DataFrame, work_at: DataFrame, distance: DataFrame) -> DataFrame:
+    """Pairs of organizations whose people share projects (``org_a < org_b``), and how far apart they are.
+
+    A project joins two organizations when two different members do. The
+    smallest and largest member id of each organization in a project tell
+    this, so projects are counted without pairing their members. Pairs of
+    members are counted from the colleague edges, where each occurs once
+    however many projects it shares.
+    """
+    employers = work_at.select("user_id", "organization").distinct()
+    present = (
+        working_on.join(employers, "user_id")
+        .groupBy("project", "organization")
+        .agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi"))
+    )
+    one = present.select("project", F.col("organization").alias("org_a"), F.col("lo").alias("lo_a"), F.col("hi").alias("hi_a"))
+    other = present.select("project", F.col("organization").alias("org_b"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"))
+    same_sole_member = F.least("lo_a", "lo_b") == F.greatest("hi_a", "hi_b")
+    projects = (
+        one.join(other, "project")
+        .filter((F.col("org_a") < F.col("org_b")) & ~same_sole_member)
+        .groupBy("org_a", "org_b")
+        .agg(F.count(F.lit(1)).alias("n_projects"))
+    )
+    first = employers.select(F.col("user_id").alias("user_a"), F.col("organization").alias("_first"))
+    second = employers.select(F.col("user_id").alias("user_b"), F.col("organization").alias("_second"))
+    members = (
+        colleague_edges(working_on, work_at)
+        .join(first, "user_a")
+        .join(second, "user_b")
+        .filter(F.col("_first") != F.col("_second"))
+        .select(F.least("_first", "_second").alias("org_a"), F.greatest("_first", "_second").alias("org_b"), "user_a", "user_b")
+        .distinct()
+        .groupBy("org_a", "org_b")
+        .agg(F.count(F.lit(1)).alias("n_member_pairs"))
+    )
+    return (
+        projects.join(members, ["org_a", "org_b"])
+        .join(distance.select("org_a", "org_b", "miles", "closeby"), ["org_a", "org_b"], "left")
+        .select("org_a", "org_b", "n_projects", "n_member_pairs", "miles", "closeby")
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshwork.functions.positions import with_position
-from meshwork.operators.text import DROP, KEEP_TF, term_statistics
+from meshwork.operators.text import DROP, KEEP_TF, term_slice, term_statistics
 
 # Similarities are compared at this many decimals when ranking, so that
 # last-bit differences in floating point cannot reorder near-ties.
@@ -120,8 +120,8 @@ def term_similarity(
     decimals, descending, then term.
     """
     counts = _eligible_counts(counts, ubiquitous)
-    query_rows = counts.filter(F.col("term") == query_term)
-    candidate_rows = counts.filter(F.col("term").startswith(candidate_prefix))
+    query_rows = term_slice(counts, terms=[query_term])
+    candidate_rows = term_slice(counts, prefix=candidate_prefix)
     scored = _cosine(query_rows, candidate_rows, counts)
     ranked = with_position(scored, _rank_order(), name="rank").withColumn("rank", F.col("rank").cast("int"))
     if top_k is not None:
@@ -144,8 +144,8 @@ def similarity_all(
     shuffle.
     """
     counts = _eligible_counts(counts, ubiquitous)
-    query_rows = counts.filter(F.col("term").startswith(query_prefix))
-    candidate_rows = counts.filter(F.col("term").startswith(candidate_prefix))
+    query_rows = term_slice(counts, prefix=query_prefix)
+    candidate_rows = term_slice(counts, prefix=candidate_prefix)
     scored = _cosine(query_rows, candidate_rows, counts)
     window = Window.partitionBy("query_term").orderBy(*_rank_order())
     return (

@@ -73,6 +73,13 @@ def colleague_edges(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def organization_partnerships(spark: SparkSession, root: str) -> DataFrame:
+    """Which organizations already work together through shared projects, how much, and how far apart."""
+    return graph.organization_partnerships(
+        working_on_edges(spark, root), work_at_edges(spark, root), close_organization_edges(spark, root)
+    )
+
+
 def build_collaboration_graph(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the nine graph tables and the person key conflict report; return their sizes.
 

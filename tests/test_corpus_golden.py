@@ -37,6 +37,8 @@ def test_counts_and_postings(spark):
     assert index["t1"] == (4, ["doc1", "doc2", "doc3"])
     assert index["t2"] == (4, ["doc1", "doc2"])
     assert index["t3"] == (2, ["doc1", "doc3"])
+    postings = as_dict(tx.unnest_postings(tx.inverted_index(counts), "corpus_count"), ["doc_id", "term"], "corpus_count")
+    assert postings.keys() == n.keys() and postings[("doc3", "t1")] == 4
 
 
 def test_tf_idf_stages(spark):
