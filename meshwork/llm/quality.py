@@ -26,6 +26,10 @@ from meshwork.sources.store import stage_table
 _SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW = 5
 
+#: Words among which repetition is judged. The share of distinct words falls
+#: with the length of any text, so long texts are judged by windows of this size.
+VARIETY_WORDS = 1000
+
 #: Measure, value up to which a rule votes good, value from which it votes bad.
 #: Between the two it abstains. Measures that tend to be odd together share a
 #: rule, since the estimates take the rules as independent.
@@ -54,6 +58,12 @@ def repeat_words(words: Column, window: int = _WINDOW) -> Column:
     return bind(window_hashes(words, window), covered).cast("long")
 
 
+def window_distinct(words: Column, window: int = VARIETY_WORDS) -> Column:
+    """Distinct words of each stretch of ``window`` words, summed over the stretches that make up ``words``."""
+    starts = F.sequence(F.lit(0), F.size(words), F.lit(window))
+    return F.aggregate(starts, F.lit(0), lambda n, i: n + F.size(F.array_distinct(F.slice(words, i + 1, window)))).cast("long")
+
+
 def measures(docs: DataFrame) -> DataFrame:
     """Counts of every whole text, one row per input row.
 
@@ -71,7 +81,7 @@ def measures(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}{2}")).cast("long").alias("n_capital_pairs"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
+        window_distinct(F.col("words")).alias("n_distinct"),
         bind(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))).alias("lines"),
         repeat_words(F.col("words")).alias("n_repeat_words"),
     ).select("*", F.col("lines.n").cast("long").alias("n_lines"), F.col("lines.dup").cast("long").alias("n_dup_lines")).drop("lines")

@@ -110,6 +110,17 @@ def test_quality(odd_texts, odd_documents):
     assert quality.judge(odd_documents.limit(0)).count() == 0
 
 
+def test_quality_of_prose_does_not_depend_on_its_length(spark):
+    """Made-up prose with word frequencies as in English, and one sentence's words over and over."""
+    draw = np.random.default_rng(5)
+    share = 1 / (np.arange(30_000) + 2.7)
+    prose = [f"w{i}" for i in draw.choice(30_000, 300_000, p=share / share.sum())]
+    dull = [f"w{i}" for i in draw.integers(0, 40, 3_000)]
+    docs = spark.createDataFrame([(n, " ".join(prose[:n])) for n in (500, 5_000, 300_000)] + [(1, " ".join(dull))], "doc_id long, text string")
+    got = {r.doc_id: r.vote_repetition for r in quality.votes(quality.measures(docs)).collect()}
+    assert got == {500: 1, 5_000: 1, 300_000: 1, 1: -1}
+
+
 def test_quality_estimates_separate_junk():
     """One rule sees each kind of junk; prose gets good votes throughout."""
     patterns = [((1, 1, 1, 1), 9000), ((1, 0, 1, 0), 300), ((-1, 1, 1, 1), 400), ((1, -1, 1, 1), 300), ((1, 1, -1, 1), 300)]
