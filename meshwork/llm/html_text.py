@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = frozenset("head title script style template noscript svg math iframe object audio video canvas datalist".split())
+_HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: Not displayed inside these elements, though elsewhere.
+_HIDDEN_IN = {
+    "svg": frozenset("desc metadata defs symbol clippath mask marker pattern".split()),
+    "math": frozenset(("annotation", "annotation-xml")),
+}
+#: What may stand in ``head``; anything else ends it.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Empty lines wanted around a block.
 _BLOCKS = dict.fromkeys(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header hgroup html legend li main nav option search section summary tr caption".split(), 1
@@ -111,7 +118,16 @@ class PageText(HTMLParser):
             self.shut()
         return self.flows[0].result()
 
+    def inside(self, tag: str) -> bool:
+        return any(name == tag for name, _ in self.open)
+
+    def end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self.shut()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag in _IMPLIED:
             self.end_open(*_IMPLIED[tag])
         if tag in _ENDS_P:
@@ -119,11 +135,14 @@ class PageText(HTMLParser):
         given = dict(attrs)
         flow = self.flows[-1]
         hides = tag in _HIDDEN or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style") or ""))
+        hides |= any(tag in names and self.inside(parent) for parent, names in _HIDDEN_IN.items())
         if not self.hidden and not hides:
             if tag == "br":
                 flow.lines, flow.space = flow.lines + 1, False
             elif tag == "img" and given.get("alt"):
                 flow.text(given["alt"])
+            elif tag == "text" and self.inside("svg"):
+                flow.gap(1)
             elif tag in _BLOCKS:
                 flow.gap(1 if tag in ("ul", "ol", "menu") and self.lists else _BLOCKS[tag])
         if tag in _VOID:
@@ -187,10 +206,14 @@ class PageText(HTMLParser):
             self.flows[-1].indent -= 2 if tag != "ol" else 3
         elif tag == "pre":
             self.verbatim -= 1
+        elif tag == "text" and self.inside("svg"):
+            self.flows[-1].gap(1)
         if tag in _BLOCKS:
             self.flows[-1].gap(1 if tag in ("ul", "ol", "menu") and self.lists else _BLOCKS[tag])
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip(_SPACE):
+            self.end_head()
         if not self.hidden and data:
             self.flows[-1].text(data, self.verbatim > 0)
 

@@ -20,6 +20,11 @@ from meshwork.llm import components, hosts, html_text, segmentation
     ("<div hidden>no<p>no</div><b style='display: none'>no</b><script>'</p>'</script>yes", "yes"),
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"),
     ("</p></td></table></ul>a<td>b", "ab"),
+    ("<html><head><title>T</title><p>Hello", "Hello"),
+    ("<head>\n<meta charset=utf-8><title>T</title><style>p {}</style>\nHello <b>you</b>", "Hello you"),
+    ("<head><title>T</title></head><body>Hello", "Hello"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds", "so x=1 holds"),
+    ("a<svg><title>t</title><defs><text>no</text></defs><path d='M0'/><text>up</text><text>down</text></svg>b", "a\nup\ndown\nb"),
     ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_page_layout(html, text):
