@@ -8,9 +8,11 @@ in three steps, none of which holds one text's copies together:
    smallest five-word gram (their minimizer) travel as one row, so the shuffle
    moves one row for about five words. Copies that meet within a few megabytes
    of text are settled on the spot; only the earliest one travels on.
-2. Equal edges have equal minimizers and so meet in one partition, where each
-   edge's smallest doc_id is its source. Later copies become spans, which are
-   runs of edges with their coordinates in the document.
+2. Equal edges have equal minimizers and so meet in one partition, where they
+   are matched on their whole 64-bit hashes, so that different passages around
+   one common phrase stay apart. Each edge's smallest doc_id is its source.
+   Later copies become spans, which are runs of edges with their coordinates in
+   the document.
 3. A join brings the spans of a document to its text. Spans that touch or
    overlap compact into whole passages, and each is checked against the words
    at its coordinates before they are cut.
@@ -35,14 +37,13 @@ from meshwork.llm.hashing import Words, ngram_hashes, slices, span_hashes, split
 
 EDGE = 13
 _GRAM = 5
-_TAG_BYTES = 5
-_TAG_MASK = np.uint64((1 << 8 * _TAG_BYTES) - 1)
+_HASH_BYTES = 8
 _LAST = (1 << 63) - 1
 
 #: Text whose edges meet in one partition.
 PARTITION_TEXT_BYTES = 16 << 20
 
-_PATHS = "minimizer long, doc long, at int, n int, check long, tags binary"
+_PATHS = "minimizer int, doc long, at int, n int, check long, edges binary"
 _SPANS = "doc long, at int, n int, check long"
 
 
@@ -90,17 +91,16 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen, key = later_copies(edges, doc), minimizers(words, at)
             key[seen] = 0  # settled here: these only travel as spans
             begins, n = _runs((text[1:] != text[:-1]) | (key[1:] != key[:-1]) | (seen[1:] != seen[:-1]), len(edges))
-            tags = edges & _TAG_MASK
             settled = seen[begins]
-            packed = tags.astype("<u8").view(np.uint8).reshape(-1, 8)[~seen, :_TAG_BYTES].tobytes()
-            offsets = np.concatenate(([0], np.cumsum(np.where(settled, 0, n)))).astype(np.int32) * _TAG_BYTES
+            packed = edges[~seen].astype("<u8").tobytes()
+            offsets = np.concatenate(([0], np.cumsum(np.where(settled, 0, n)))).astype(np.int32) * _HASH_BYTES
             yield pa.RecordBatch.from_arrays([
-                # Settled spans are spread by document.
-                pa.array(np.where(settled, doc[begins].astype(np.uint64), key[begins]).view(np.int64)),
+                # Settled spans are spread by document. The key only brings equal edges together, so half of it will do.
+                pa.array(np.where(settled, doc[begins].astype(np.uint64), key[begins]).astype(np.uint32).view(np.int32)),
                 pa.array(doc[begins]), pa.array(place[begins]), pa.array(n.astype(np.int32)),
-                pa.array(np.where(settled, np.add.reduceat(tags, begins), 0).view(np.int64)),
+                pa.array(np.where(settled, np.add.reduceat(edges, begins), 0).view(np.int64)),
                 pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]),
-            ], ["minimizer", "doc", "at", "n", "check", "tags"])
+            ], ["minimizer", "doc", "at", "n", "check", "edges"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,26 +108,23 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = []
     names = ["doc", "at", "n", "check"]
     for batch in batches:
-        tags = batch.column("tags")
-        offsets = np.frombuffer(tags.buffers()[1], np.int32)[tags.offset : tags.offset + len(tags) + 1]
+        packed = batch.column("edges")
+        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
         settled = np.diff(offsets) == 0
         yield batch.select(names).filter(pa.array(settled))
-        data = np.frombuffer(tags.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].reshape(-1, _TAG_BYTES).copy()
-        parts.append([data, *(batch.column(c).to_numpy()[~settled] for c in ("minimizer", "doc", "at", "n"))])
+        data = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view("<u8").copy()
+        parts.append([data, *(batch.column(c).to_numpy()[~settled] for c in ("doc", "at", "n"))])
     if not parts:
         return
-    data, minimizer, doc, at, n = (np.concatenate(x) for x in zip(*parts))
+    edges, doc, at, n = (np.concatenate(x) for x in zip(*parts))
     parts.clear()
-    if not len(data):
+    if not len(edges):
         return
-    tags = np.zeros((len(data), 8), np.uint8)
-    tags[:, :_TAG_BYTES] = data
-    tags = tags.view("<u8").ravel()
     row = np.repeat(np.arange(len(n)), n)
     first = np.cumsum(n) - n
-    later = later_copies(minimizer.view(np.uint64)[row] * np.uint64(0x9E3779B97F4A7C15) + tags, doc[row])
+    later = later_copies(edges, doc[row])
     begins, length = _runs((row[1:] != row[:-1]) | (later[1:] != later[:-1]), len(row))
-    check, keep = np.add.reduceat(tags, begins), later[begins]
+    check, keep = np.add.reduceat(edges, begins), later[begins]
     begins, length, check = begins[keep], length[keep], check[keep]
     place = at[row[begins]] + (begins - first[row[begins]])
     yield pa.RecordBatch.from_arrays([
@@ -145,15 +142,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = batch.column("spans")
             if spans.null_count < len(spans):
                 edges, at = ngram_hashes(words, EDGE)
-                tags = np.zeros(len(words.hashes) + 1, np.uint64)
-                tags[at + 1] = edges & _TAG_MASK
-                tags = np.cumsum(tags)
+                sums = np.zeros(len(words.hashes) + 1, np.uint64)
+                sums[at + 1] = edges
+                sums = np.cumsum(sums)
                 text = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
                 place, n, check = (x.to_numpy() for x in spans.flatten().flatten())
                 begin = words.first[text] + place
                 fits = begin + n + EDGE - 1 <= words.first[text + 1]
                 begin, n, check = begin[fits], n[fits], check[fits]
-                same = tags[begin + n] - tags[begin] == check.view(np.uint64)
+                same = sums[begin + n] - sums[begin] == check.view(np.uint64)
                 np.add.at(covered, begin[same], 1)
                 np.add.at(covered, begin[same] + n[same] + EDGE - 1, -1)
             gone = np.cumsum(covered)[:-1] > 0

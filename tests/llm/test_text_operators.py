@@ -71,6 +71,16 @@ def test_repeated_passages(odd_texts, odd_documents):
     assert substrings.remove_repeats(odd_documents.limit(0)).count() == 0
 
 
+def test_passages_around_one_phrase_stay_apart(spark):
+    """Made-up passages that begin alike and whose hashes agree in their lower 40 bits."""
+    texts = [
+        "nph ees hnk edi frd fic bcl ucc brh nmh ugl pcf cus",
+        "nph ees hnk edi frd eoh nsh mcg fuh cii cak bes idn",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in substrings.remove_repeats(docs).collect()] == [0, 0]
+
+
 @pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicates(spark, monkeypatch, odd_texts, odd_documents, shingle, percent):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
