@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from meshwork.sources.store import stage_table
 
-_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(https?://[^"'\s>]+)"""
+_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?(//[^"'\s>]+)"""
 
 
 def _rest(url: Column) -> Column:
@@ -60,7 +60,7 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct links (src, dst, n) between the hosts of ``pages`` (host, html) and to parent domains."""
     links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("link")).groupBy(
-        F.col("host").alias("src"), host_of(F.col("link")).alias("dst")).agg(F.count("link").alias("n"))
+        F.col("host").alias("src"), host_of(F.concat(F.lit("http:"), "link")).alias("dst")).agg(F.count("link").alias("n"))
     labels = F.split("host", r"\.")
     domain = lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")
     parents = pages.select("host").distinct().filter(F.size(labels) > 2).select(F.explode(F.transform(
@@ -70,13 +70,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.unionByName(parents).filter("src <> dst AND src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.sum("n").alias("n"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float = 0.7) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, follow: float = 0.7, settled: float = 1e-6) -> DataFrame:
     """Trust and distrust of every host reached from ``seeds`` (host, trusted, distrusted).
 
     Both are personalised PageRanks that follow an edge with probability
-    ``follow`` and else return to a seed, so after 12 rounds about one
-    hundredth of the mass is still unsettled. Mass at hosts without edges ends
-    there. Every third round is written, which keeps the plan short.
+    ``follow`` and else return to a seed. Mass at hosts without edges ends
+    there. Every third round is written, which keeps the plan short. Scores
+    only grow from round to round; the spread ends once three rounds add less
+    than ``settled`` to their sum, which is at most one for each kind.
     """
     both = stage_table(
         edges.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "n").unionByName(
@@ -86,12 +87,14 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float =
     long = seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("distrusted"))).alias("kind", "w")).filter("w > 0")
     start = stage_table(long.join(long.groupBy("kind").agg(F.sum("w").alias("all")), "kind").select(
         "kind", "host", ((1 - follow) * F.col("w") / F.col("all")).alias("score")), "host_seeds")
-    scores = start
-    for i in range(1, rounds + 1):
-        moved = scores.join(shares, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % 3 == 0:
-            scores = stage_table(scores, "host_scores")
+    scores, mass, added = start, 0.0, 1.0
+    while added >= settled:
+        for _ in range(3):
+            moved = scores.join(shares, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+            scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stage_table(scores, "host_scores")
+        reached = scores.agg(F.sum("score")).first()[0] or 0.0
+        mass, added = reached, reached - mass
     total = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(total("trust"), total("distrust"))
 

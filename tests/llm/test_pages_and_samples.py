@@ -54,6 +54,13 @@ def test_url_verdicts(spark):
     assert hosts.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    chain = [(0, "http://bad.com/", "")] + [
+        (i, f"http://h{i}.net/", f'<a href="//{"bad.com" if i == 1 else f"h{i - 1}.net"}/x?u=http://good.org/">') for i in range(1, 21)]
+    pages = spark.createDataFrame(chain, "page_id long, url string, html string")
+    assert {r.verdict for r in hosts.judge_urls(pages, {"bad.com/": "block"}).collect()} == {"block"}
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 100), (201, 200), (200, 201)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(chain, "a long, b long")).collect()}
