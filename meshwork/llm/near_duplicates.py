@@ -193,14 +193,25 @@ def linked(first: np.ndarray, hashes: np.ndarray, left: np.ndarray, right: np.nd
     return left[i], right[j]
 
 
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """The longest text of each doc_id with its number of ``rows``; rows without doc_id stay apart."""
+    docs = docs.select("doc_id", "text")
+    repeated = stage_table(
+        docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"), "repeated_ids")
+    longest = docs.join(repeated, "doc_id").groupBy("doc_id", "rows").agg(
+        F.max_by("text", F.struct(F.octet_length("text"), "text")).alias("text"))
+    return docs.join(repeated, "doc_id", "left_anti").withColumn("rows", F.lit(1).cast("long")).unionByName(longest)
+
+
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and n_links of every document.
+    """doc_id, n_shingles, component_id and n_links of every document, one row per input row.
 
     component_id is the smallest doc_id reachable by links, itself included;
     n_links counts the other shingle sets that the document's set links with.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = size // PARTITION_TEXT_BYTES + 1
+    docs = one_text_each(docs)
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = stage_table(with_possible_partner(texts, shingle, percent, partitions), "possible_partners")
 
@@ -309,9 +320,11 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(shingle_sets(batch.column("text"), shingle)[1]))], ["doc_id", "n_shingles"])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id"), batch.column("rows"), pa.array(np.diff(shingle_sets(batch.column("text"), shingle)[1]))], ["doc_id", "rows", "n_shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(counts, "doc_id long, n_shingles long").join(found, "doc_id", "left").select(
+    counted = docs.mapInArrow(counts, "doc_id long, rows long, n_shingles long").join(found, "doc_id", "left")
+    return counted.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 

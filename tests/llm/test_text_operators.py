@@ -104,6 +104,14 @@ def test_near_duplicates(spark, monkeypatch, odd_texts, odd_documents, shingle,
     assert near_duplicates.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_one_document(spark):
+    long, other = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(30))
+    rows = [(1, long), (2, long), (2, long), (2, other), (3, other), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.similar_documents(docs, 3, 90).collect())
+    assert got == {(1, 38, 1): 1, (2, 38, 1): 3, (3, 28, 3): 1, (None, 28, None): 2}
+
+
 def test_quality(odd_texts, odd_documents):
     want = Counter()
     for doc, text in odd_texts:
