@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwork.functions.parse import CLOSE_MILES, closeby, parse_miles
+from meshwork.operators.blocks import BLOCK, join_in_blocks
 
 
 def member_ids(members: DataFrame) -> DataFrame:
@@ -63,9 +64,10 @@ def distance_edges(distance: DataFrame, org_nodes: DataFrame, max_miles: float =
     Both names are upper-cased and must be organization nodes (a header
     line or an unknown name matches nothing). The pair is ordered
     (``org_a <= org_b``); the row with the greatest ``seq`` sets the
-    distance, parsed leniently (text that is not a decimal number gives
-    null), and ``closeby`` marks distances within ``max_miles``.
+    distance, parsed leniently if it is text (what is not a decimal number
+    gives null), and ``closeby`` marks distances within ``max_miles``.
     """
+    typed = dict(distance.dtypes)["miles"] == "string"
     a_nodes = org_nodes.select(F.col("organization").alias("_a"))
     b_nodes = org_nodes.select(F.col("organization").alias("_b"))
     rows = (
@@ -78,7 +80,7 @@ def distance_edges(distance: DataFrame, org_nodes: DataFrame, max_miles: float =
     return (
         rows.groupBy(F.least("_a", "_b").alias("org_a"), F.greatest("_a", "_b").alias("org_b"))
         .agg(F.max_by("_miles", "seq").alias("_miles"))
-        .select("org_a", "org_b", parse_miles(F.col("_miles")).alias("miles"))
+        .select("org_a", "org_b", (parse_miles(F.col("_miles")) if typed else F.col("_miles")).alias("miles"))
         .withColumn("closeby", closeby(F.col("miles"), max_miles))
     )
 
@@ -122,19 +124,19 @@ def with_employer_flag(working_on: DataFrame, work_at: DataFrame) -> DataFrame:
     )
 
 
-def colleague_edges(working_on: DataFrame, work_at: DataFrame) -> DataFrame:
+def colleague_edges(working_on: DataFrame, work_at: DataFrame, block: int = BLOCK) -> DataFrame:
     """Undirected colleague edges (``user_a < user_b``): a shared project, and at least one employer.
 
     Each person-project row is tagged once with whether the person has an
     employer, so the pair test needs no further join. The self-join on
-    ``project`` is the one place a large project costs pairs; adaptive
-    execution splits a skewed project across tasks.
+    ``project`` is the one place a large project costs pairs; such a project
+    is cut into blocks of its members, which meet the others in tasks of their own.
     """
     tagged = with_employer_flag(working_on, work_at)
     a = tagged.select(F.col("user_id").alias("user_a"), "project", F.col("_employed").alias("_ea"))
     b = tagged.select(F.col("user_id").alias("user_b"), "project", F.col("_employed").alias("_eb"))
     return (
-        a.join(b, "project")
+        join_in_blocks(a, b, ["project"], "user_b", block)
         .filter((F.col("user_a") < F.col("user_b")) & (F.col("_ea") | F.col("_eb")))
         .select("user_a", "user_b")
         .distinct()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.functions.positions import with_position
+from meshwork.operators import document_similarity as documents
+from meshwork.operators import hidden_links as hidden
 from meshwork.operators import similarity as sim
 from meshwork.operators import text as tx
 from meshwork.sources.corpus import read_corpus_table, read_corpus_text, read_ranking_lines, write_ranking
@@ -151,6 +153,19 @@ def gene_disease_similarity_all(spark: SparkSession, root: str) -> DataFrame:
     return sim.similarity_all(_stored_counts(spark, root), QUERY_PREFIX, CANDIDATE_PREFIX, TOP_PER_QUERY)
 
 
+def document_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most similar to each document by the genes and diseases they mention."""
+    counts = _stored_counts(spark, root)
+    return documents.similar_documents(counts, stage_table(tx.tfidf_weights(counts), "corpus_weights"))
+
+
+def hidden_gene_disease_links(spark: SparkSession, root: str) -> DataFrame:
+    """Diseases never mentioned with a gene that most other terms tie to it."""
+    terms = hidden.document_terms(read_corpus_table(spark, root), (QUERY_PREFIX, CANDIDATE_PREFIX))
+    return hidden.hidden_links(stage_table(terms, "corpus_terms"), QUERY_PREFIX, CANDIDATE_PREFIX, TOP_PER_QUERY).select(
+        F.col("term").alias("gene"), "rank", F.col("other").alias("disease"), "n_links")
+
+
 def corpus_term_statistics(spark: SparkSession, root: str) -> DataFrame:
     """``term``, ``corpus_count``, ``doc_freq`` of every kept term in one pass."""
     return tx.term_statistics(_counts(spark, root)).select("term", "corpus_count", "doc_freq")

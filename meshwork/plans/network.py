@@ -8,13 +8,16 @@ given they write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.functions.parse import is_decimal
-from meshwork.operators import buckets, graph, merges, paths
-from meshwork.sources.feeds import CSV_FILES, feed_csv_lines, read_feed, write_feed_csv
-from meshwork.sources.store import job_dir, overwrite_table
+from meshwork.operators import buckets, graph, influence, merges, paths, teams
+from meshwork.operators.surroundings import member_surroundings
+from meshwork.sources.feeds import CSV_FILES, feed_csv_lines, read_feed, read_feed_csv, write_feed_csv
+from meshwork.sources.store import job_dir, overwrite_table, stage_table
 
 # Well-known members that acquaintance queries look at.
 WELL_KNOWN_MEMBERS = (1, 2, 3)
@@ -22,6 +25,15 @@ WELL_KNOWN_MEMBERS = (1, 2, 3)
 LEVEL_RANGE = (1, 10)
 
 
+# The feeds that the graph is built from.
+GRAPH_FEEDS = ("members", "employment", "user_projects", "user_interests", "org_distance")
+
+
+def _new_dir(spark: SparkSession, name: str) -> str:
+    """A folder of its own for each run, so that no run replaces what another still reads."""
+    return job_dir(spark, name, uuid.uuid4().hex)
+
+
 def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_feed(spark, root, name)
 
@@ -80,30 +92,33 @@ def organization_partnerships(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_collaboration_graph(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the nine graph tables and the person key conflict report; return their sizes.
+def team_skill_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """For every project, the ten colleagues of its team who would bring the most skills that it lacks."""
+    return teams.team_skill_candidates(working_on_edges(spark, root), work_at_edges(spark, root), _feed(spark, root, "user_skills"))
+
+
+def store_graph(feeds: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write one table per node label and edge type, and the person key conflict report.
 
     Each table is a full refresh, so a rerun after a stop writes the same
-    tables again. Sizes are counted from the written tables. Edge tables
-    are derived from the node and edge tables already written, so the
-    feeds are scanned once per element.
+    tables again. Edge tables are derived from the node and edge tables
+    already written, so the feeds are scanned once per element.
     """
-    out_dir = out_dir or job_dir(spark, "graph")
-    elements = graph.graph_elements(
-        _feed(spark, root, "members"),
-        _feed(spark, root, "employment"),
-        _feed(spark, root, "user_projects"),
-        _feed(spark, root, "user_interests"),
-        _feed(spark, root, "org_distance"),
-    )
+    elements = graph.graph_elements(*(feeds[n] for n in GRAPH_FEEDS))
     written: dict[str, DataFrame] = {}
     for name in ("person", "organization", "project", "interest", "work_at", "working_on", "interested_in"):
         written[name] = overwrite_table(elements[name], f"{out_dir}/{name}")
-    distance = graph.distance_edges(_feed(spark, root, "org_distance"), written["organization"])
+    distance = graph.distance_edges(feeds["org_distance"], written["organization"])
     written["distance"] = overwrite_table(distance, f"{out_dir}/distance")
     colleagues = graph.colleague_edges(written["working_on"], written["work_at"])
     written["colleague"] = overwrite_table(colleagues, f"{out_dir}/colleague")
     overwrite_table(graph.unique_violations(written["person"], "user_id"), f"{out_dir}/person_key_conflicts")
+    return written
+
+
+def build_collaboration_graph(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the nine graph tables and the person key conflict report; return their sizes."""
+    written = store_graph({n: _feed(spark, root, n) for n in GRAPH_FEEDS}, out_dir or _new_dir(spark, "graph"))
     sizes = None
     for name in ("person", "organization", "project", "interest", "distance", "work_at", "working_on",
                  "interested_in", "colleague"):
@@ -112,6 +127,24 @@ def build_collaboration_graph(spark: SparkSession, root: str, out_dir: str | Non
     return sizes
 
 
+def load_csv_graph(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the graph tables from a folder of headered comma-separated feed files; return what is around each member.
+
+    An empty field is a missing value. A missing organization, project or
+    interest makes no node or edge, and a distance that is no number none
+    that is close. Lines count in the order of the files.
+    """
+    feeds = {}
+    for name in GRAPH_FEEDS:
+        rows = read_feed_csv(spark, f"{csv_dir}/{CSV_FILES[name][0]}", name, lenient=True, multi_line=True)
+        texts = [c for c, kind in rows.dtypes if kind == "string"]
+        feeds[name] = stage_table(rows.withColumns({c: F.nullif(c, F.lit("")) for c in texts}), "csv_feed", name)
+    for name, required in (("user_projects", "project"), ("user_interests", "interest")):
+        feeds[name] = feeds[name].filter(F.col(required).isNotNull())
+    written = store_graph(feeds, out_dir or _new_dir(spark, "csv_graph"))
+    return member_surroundings(*(written[n] for n in ("person", "work_at", "distance", "working_on", "interested_in", "colleague")))
+
+
 # ---------------------------------------------------------------- acquaintances
 
 def _known_acquaintances(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +170,13 @@ def directed_two_hop_chains(spark: SparkSession, root: str) -> DataFrame:
     return paths.directed_two_hop(_known_acquaintances(spark, root))
 
 
+def member_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How well known each member is, where being known by well-known members counts for more."""
+    links = _known_acquaintances(spark, root).select(F.col("src_user_id").alias("src"), F.col("dst_user_id").alias("dst"))
+    nodes = _feed(spark, root, "members").select(F.col("user_id").alias("node"))
+    return influence.influence(nodes, links).select(F.col("node").alias("user_id"), "influence", F.col("n_in").alias("n_known_by"))
+
+
 def reachable_acquaintances(spark: SparkSession, root: str) -> DataFrame:
     return paths.reachable_to(_known_acquaintances(spark, root), WELL_KNOWN_MEMBERS)
 
@@ -208,7 +248,7 @@ def quarantine_bad_feed_rows(spark: SparkSession, root: str, out_dir: str | None
     (with all their reasons) to ``<out>/quarantined/<feed>``. Returns the
     (feed, seq, reason) list as written.
     """
-    out_dir = out_dir or job_dir(spark, "quarantine")
+    out_dir = out_dir or _new_dir(spark, "quarantine")
     names = ("members", "employment", "user_projects", "user_skills", "user_interests", "org_distance")
     feeds = {n: _feed(spark, root, n) for n in names}
     problems = overwrite_table(feed_problems(feeds, feeds["members"]), f"{out_dir}/problems")
@@ -231,7 +271,7 @@ def names_csv_export(spark: SparkSession, root: str, out_dir: str | None = None)
 
     Returns the lines, numbered from the header at 0.
     """
-    out_dir = out_dir or job_dir(spark, "export")
+    out_dir = out_dir or _new_dir(spark, "export")
     return write_feed_csv(_feed(spark, root, "members"), "members", f"{out_dir}/names")
 
 
@@ -244,7 +284,7 @@ def feed_csv_export(
     ...), in files of up to ``lines_per_file`` lines and a header each.
     Returns (``feed``, ``position``, ``line``) for the header and every row.
     """
-    out_dir = out_dir or job_dir(spark, "export")
+    out_dir = out_dir or _new_dir(spark, "export")
     written = [
         write_feed_csv(_feed(spark, root, feed), feed, f"{out_dir}/{name}", lines_per_file).select(
             F.lit(feed).alias("feed"), "position", "line"

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meshwork.functions.parse import parse_miles
 from meshwork.functions.positions import with_position
 from meshwork.sources.store import stage_table
 
@@ -169,7 +170,7 @@ def write_feed_csv(df: DataFrame, feed: str, path: str, lines_per_file: int | No
 
 def _numeric(raw: Column, dtype: T.DataType, lenient: bool) -> Column:
     if lenient:
-        return raw.try_cast(dtype)
+        return parse_miles(raw) if isinstance(dtype, T.DoubleType) else raw.try_cast(dtype)
     # A strict read raises on a missing number and on one that does not parse.
     return F.when(raw.isNull(), F.raise_error(F.lit("missing number in a strict feed read"))).otherwise(
         raw.cast(dtype)
@@ -186,8 +187,8 @@ def read_feed_csv(
     last-wins rules see the file order. Text fields keep their white space;
     an empty text field reads as ``''``. With ``lenient=False`` a number that
     does not parse fails the job; with ``lenient=True`` it becomes null.
-    ``multi_line`` reads quoted fields that hold line breaks, at the cost
-    of reading each file whole in one task.
+    ``multi_line`` reads quoted fields that hold line breaks. Each file is then
+    read by one task, so large feeds should come as several files.
     """
     layout = CSV_LAYOUTS[feed]
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(layout))])
@@ -199,6 +200,7 @@ def read_feed_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
+        .option("lineSep", "\n")
         .csv(path)
         .select(
             "*",
