@@ -30,7 +30,7 @@ from meshwork.llm.hashing import slices, split_words, text_buffers
 from meshwork.sources.store import stage_table
 
 #: Text of documents with neighbouring ids that is scored together.
-CHUNK_TEXT_BYTES = 24 << 20
+CHUNK_TEXT_BYTES = 16 << 20
 
 _END = 255  # never occurs in UTF-8
 _END_TOKEN = np.uint64(0)
@@ -121,13 +121,14 @@ class ContextTree:
 
 
 def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << 24, np.int64)
+    """Distinct codes of the partition's texts; only a slice's and the distinct ones are held."""
+    held, n = np.zeros(0, np.int32), np.zeros(0, np.int64)
     for whole in batches:
-        parts = [coded(batch.column("text"))[0] for batch in slices(whole)]
-        if parts:
-            total += np.bincount(np.concatenate(parts), minlength=1 << 24)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["code", "n"])
+        for batch in slices(whole):
+            found, counts = np.unique(coded(batch.column("text"))[0], return_counts=True)
+            held, at = np.unique(np.concatenate((held, found)), return_inverse=True)
+            n = np.bincount(at, np.concatenate((n, counts)), minlength=len(held)).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(n)], ["code", "n"])
 
 
 def train(texts: DataFrame) -> ContextTree:

@@ -62,32 +62,38 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def n_parts(level: np.ndarray, percent: int) -> np.ndarray:
-    """Parts for sets of a size level: more than the shingles in which a linked pair can differ.
+def n_parts(level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Parts for sets of a size level, and how many of them may be empty.
 
     Level L holds sizes from (100 / percent)^L up to the next power. A smaller
     set of this size and a linked one differ in at most (1 - t) / (1 + t) of
-    their summed sizes, and the larger has at most 1 / t times the size.
+    their summed sizes, and the larger has at most 1 / t times the size. One
+    more part than that agrees for sure. As many parts more as are likely to be
+    empty make sure that one of those that agree is not.
     """
     t = percent / 100
-    top = (1 / t) ** (level + 1)
-    return np.floor((1 - t) / (1 + t) * top * (1 + 1 / t) + 1e-6).astype(np.int64) + 1
+    least = (1 / t) ** level
+    sure = np.floor((1 - t) / (1 + t) * least / t * (1 + 1 / t) + 1e-6).astype(np.int64) + 1
+    spare = np.where(sure > 1, 2, 0)
+    for _ in range(4):
+        empty = (sure + spare) * np.exp(-least / (sure + spare))
+        spare = np.where(sure > 1, np.clip(np.ceil(empty + 4 * np.sqrt(empty)).astype(np.int64), 2, np.maximum(2, sure // 3)), 0)
+    return sure + spare, spare
 
 
 def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every part of every set, and the set's number.
 
     Sets are dealt for their own size level and the one below, where a smaller
-    linked set may be. Empty parts agree by chance, so they are left out as
-    long as a set has at most two and gets two parts more to make up for them.
+    linked set may be. Empty parts agree by chance, so they are left out, but
+    for the few sets that have more of them than they have parts to spare.
     """
     size = np.diff(first)
     of = np.repeat(np.arange(len(size)), size)
     keys, sets = [], []
     own = np.floor(np.log(np.maximum(size, 1)) / -np.log(percent / 100) + 1e-9).astype(np.int64)
     for level in (own, own - 1):
-        parts = n_parts(level, percent)
-        parts += np.where(parts > 1, 2, 0)
+        parts, spare = n_parts(level, percent)
         begin = np.cumsum(parts) - parts
         total = np.zeros(int(parts.sum()), np.uint64)
         filled = np.zeros(len(total), bool)
@@ -97,7 +103,7 @@ def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
         owner = np.repeat(np.arange(len(size)), parts)
         number = np.arange(len(total)) - begin[owner]
         empty = np.bincount(owner[~filled], minlength=len(size))
-        use = (filled | (empty[owner] > 2)) & (size[owner] > 0) & (level[owner] >= 0)
+        use = (filled | (empty > spare)[owner]) & (size[owner] > 0) & (level[owner] >= 0)
         salt = (level[owner] << 32 | number).astype(np.uint64)
         keys.append(mix(total + mix(salt))[use])
         sets.append(owner[use])
@@ -119,42 +125,43 @@ def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def with_possible_partner(texts: DataFrame, shingle: int, percent: int, partitions: int) -> DataFrame:
     """Rows of ``texts`` whose shingles occur elsewhere often enough for a link (step 0).
 
-    Looks at the shingles in a hash range that holds two and a half times as
-    many as a linked document may lack, so unrelated documents fail by far.
+    Looks at the shingles in a hash range that holds half as many again as a
+    linked document may lack, so most unrelated documents fail.
     """
-    limit = np.uint64(int(min(0.999, 2.5 * (100 - percent) / 100) * 2**64))
+    limit = np.uint64(int(min(0.999, 1.5 * (100 - percent) / 100) * 2**64))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
                 hashes, first = shingle_sets(batch.column("text"), shingle)
-                row = np.repeat(batch.column("row").to_numpy(), np.diff(first))
+                ids, size = batch.column("doc_id").to_numpy(), np.diff(first)
                 use = mix(hashes ^ np.uint64(0x2545F4914F6CDD1D)) < limit
                 found, at, n = np.unique(hashes[use], return_index=True, return_counts=True)
-                # One row speaks for a shingle that several documents here have.
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(row[use][at]), pa.array(n > 1)], ["key", "row", "shared"])
+                # One row speaks for a shingle that several documents here have. A row below 0 says how many may be alone.
+                some = size > 0
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate((found.view(np.int64), ids[some]))), pa.array(np.concatenate((np.repeat(ids, size)[use][at], ids[some]))),
+                    pa.array(np.concatenate((np.minimum(n, 2), -1 - (100 - percent) * size[some] // 100)).astype(np.int32)),
+                ], ["key", "doc_id", "n"])
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
+        columns = [[c.to_numpy() for c in batch.columns] for batch in batches]
         if columns:
-            key, row, shared = (np.concatenate(x) for x in zip(*columns))
-            _, at, n = np.unique(key, return_index=True, return_counts=True)
-            rows, count = np.unique(row[at[(n == 1) & ~shared[at]]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(count)], ["row", "alone"])
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole):
-                size = np.diff(shingle_sets(batch.column("text"), shingle)[1])
-                keep = 100 * batch.column("alone").to_numpy() <= (100 - percent) * size
-                yield batch.select(["doc_id", "text"]).filter(pa.array(keep))
-
-    rows = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    lacking = (
-        rows.select("row", "text").mapInArrow(keys, "key long, row long, shared boolean")
-        .repartition(partitions, "key").mapInArrow(alone, "row long, alone long").groupBy("row").agg(F.sum("alone").alias("alone")))
-    return rows.join(lacking, "row", "left").select("doc_id", "text", F.coalesce("alone", F.lit(0)).cast("long").alias("alone")).mapInArrow(
-        possible, "doc_id long, text string")
+            key, doc, n = (np.concatenate(x) for x in zip(*columns))
+            columns.clear()
+            allowed = n < 0
+            yield pa.RecordBatch.from_arrays([pa.array(doc[allowed]), pa.array(n[allowed] + 1)], ["doc_id", "n"])
+            key, doc, n = key[~allowed], doc[~allowed], n[~allowed]
+            _, at, times = np.unique(key, return_index=True, return_counts=True)
+            doc = doc[at[(times == 1) & (n[at] == 1)]]
+            for begin in range(0, len(doc), 1 << 18):
+                part = doc[begin : begin + (1 << 18)]
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.ones(len(part), np.int32))], ["doc_id", "n"])
+
+    possible = stage_table(
+        texts.mapInArrow(keys, "key long, doc_id long, n int").repartition(partitions, "key").mapInArrow(alone, "doc_id long, n int")
+        .groupBy("doc_id").agg(F.sum("n").alias("n")).filter("n <= 0").select("doc_id"), "possible_ids")
+    return texts.join(possible, "doc_id", "left_semi")
 
 
 def linked(first: np.ndarray, hashes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:

@@ -108,7 +108,8 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, and how much of the four plain kinds."""
     spans, plain = F.col("private"), F.filter("private", lambda s: s.kind.isin("email", "ip", "card", "phone") & ~s.spelled)
     listed = lambda items: F.array_join(F.transform(items, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter("plain", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    kinds = F.transform("plain", lambda s: s.kind)
+    counts = [(F.size("plain") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return (
         private_data.find_private_data(_table(spark, folder, "documents").select("doc_id", "text"))
         .select("doc_id", listed(spans).alias("spans"), plain.alias("plain"))

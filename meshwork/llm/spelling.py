@@ -37,7 +37,7 @@ BLOCK = 1024
 _LETTERS = "A-Za-zÀ-ÿ"
 
 #: Words counted, and matrix cells compared, at once.
-_HELD_WORDS = 1 << 18
+_HELD_WORDS = 1 << 17
 _CELLS = 1 << 22
 
 

@@ -9,8 +9,8 @@ in three steps, none of which holds one text's copies together:
    moves one row for about five words. Copies that meet within a few megabytes
    of text are settled on the spot; only the earliest one travels on.
 2. Equal edges have equal minimizers and so meet in one partition, where they
-   are matched on their whole 64-bit hashes, so that different passages around
-   one common phrase stay apart. Each edge's smallest doc_id is its source.
+   are matched on 48 bits of their hashes and 16 of their minimizers. Different
+   passages around one common phrase so stay apart up to some ten million of them. Each edge's smallest doc_id is its source.
    Later copies become spans, which are runs of edges with their coordinates in
    the document.
 3. A join brings the spans of a document to its text. Spans that touch or
@@ -37,7 +37,8 @@ from meshwork.llm.hashing import Words, ngram_hashes, slices, span_hashes, split
 
 EDGE = 13
 _GRAM = 5
-_HASH_BYTES = 8
+_HASH_BYTES = 6
+_SENT = np.uint64((1 << 8 * _HASH_BYTES) - 1)
 _LAST = (1 << 63) - 1
 
 #: Text whose edges meet in one partition.
@@ -92,13 +93,13 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key[seen] = 0  # settled here: these only travel as spans
             begins, n = _runs((text[1:] != text[:-1]) | (key[1:] != key[:-1]) | (seen[1:] != seen[:-1]), len(edges))
             settled = seen[begins]
-            packed = edges[~seen].astype("<u8").tobytes()
+            packed = edges[~seen].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
             offsets = np.concatenate(([0], np.cumsum(np.where(settled, 0, n)))).astype(np.int32) * _HASH_BYTES
             yield pa.RecordBatch.from_arrays([
                 # Settled spans are spread by document. The key only brings equal edges together, so half of it will do.
                 pa.array(np.where(settled, doc[begins].astype(np.uint64), key[begins]).astype(np.uint32).view(np.int32)),
                 pa.array(doc[begins]), pa.array(place[begins]), pa.array(n.astype(np.int32)),
-                pa.array(np.where(settled, np.add.reduceat(edges, begins), 0).view(np.int64)),
+                pa.array(np.where(settled, np.add.reduceat(edges & _SENT, begins), 0).view(np.int64)),
                 pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]),
             ], ["minimizer", "doc", "at", "n", "check", "edges"])
 
@@ -112,8 +113,13 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
         settled = np.diff(offsets) == 0
         yield batch.select(names).filter(pa.array(settled))
-        data = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view("<u8").copy()
-        parts.append([data, *(batch.column(c).to_numpy()[~settled] for c in ("doc", "at", "n"))])
+        data = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].reshape(-1, _HASH_BYTES)
+        edges = np.zeros((len(data), 8), np.uint8)
+        edges[:, :_HASH_BYTES] = data
+        # The minimizer stands in for the bytes that did not travel, so only edges around one phrase can be mistaken.
+        key = np.repeat(batch.column("minimizer").to_numpy()[~settled], batch.column("n").to_numpy()[~settled])
+        edges[:, _HASH_BYTES:] = key.astype("<i4").view(np.uint8).reshape(-1, 4)[:, : 8 - _HASH_BYTES]
+        parts.append([edges.view("<u8").ravel(), *(batch.column(c).to_numpy()[~settled] for c in ("doc", "at", "n"))])
     if not parts:
         return
     edges, doc, at, n = (np.concatenate(x) for x in zip(*parts))
@@ -124,7 +130,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = np.cumsum(n) - n
     later = later_copies(edges, doc[row])
     begins, length = _runs((row[1:] != row[:-1]) | (later[1:] != later[:-1]), len(row))
-    check, keep = np.add.reduceat(edges, begins), later[begins]
+    check, keep = np.add.reduceat(edges & _SENT, begins), later[begins]
     begins, length, check = begins[keep], length[keep], check[keep]
     place = at[row[begins]] + (begins - first[row[begins]])
     yield pa.RecordBatch.from_arrays([
@@ -143,7 +149,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if spans.null_count < len(spans):
                 edges, at = ngram_hashes(words, EDGE)
                 sums = np.zeros(len(words.hashes) + 1, np.uint64)
-                sums[at + 1] = edges
+                sums[at + 1] = edges & _SENT
                 sums = np.cumsum(sums)
                 text = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
                 place, n, check = (x.to_numpy() for x in spans.flatten().flatten())

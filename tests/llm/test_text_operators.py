@@ -215,3 +215,33 @@ def test_context_tree_gives_probabilities():
     for context in (0, 0xFFFF, ord("a") << 8 | ord("b"), 0x1234):
         row = tree.log10[tree.row[context] * 256 :][:256]
         assert (10.0 ** row.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_unrelated_sets_share_no_part():
+    """Random sets of many sizes at both thresholds; a set and its near copy always share one."""
+    r = np.random.default_rng(3)
+    for percent in (80, 90):
+        for size in (100, 500, 1000, 3000):
+            sets = [np.sort(r.integers(0, 2**63, size, np.int64).view(np.uint64)) for _ in range(300)]
+            near = [np.sort(np.concatenate((s[: size - size * (100 - percent) // (100 + percent)], r.integers(0, 2**63, size * (100 - percent) // (100 + percent), np.int64).view(np.uint64)))) for s in sets]
+            keys, owner = near_duplicates.part_keys(np.concatenate(sets + near), np.cumsum([0] + [size] * 600), percent)
+            of: dict[int, set[int]] = {}
+            for k, o in zip(keys.tolist(), owner.tolist()):
+                of.setdefault(k, set()).add(o)
+            shared = {tuple(sorted(x)) for x in of.values() if len(x) > 1}
+            assert {(i, i + 300) for i in range(300)} <= shared
+            assert sum(b - a != 300 or len(x) > 2 for x in shared for a, b in [x[:2]]) <= 3
+
+
+def test_private_data_query(spark, scratch):
+    """Made-up addresses; the query counts the plain kinds and lists all spans."""
+    from hashlib import sha256
+
+    from meshwork.llm import queries
+
+    text = "é a@b.c 1.2.3.4, x (at) y.org +1 555 123 4567"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in queries.private_data_spans(spark, scratch).collect()}
+    plain = "email:2:7,ip:8:15,phone:30:45"
+    assert tuple(got[1]) == (1, 1, 1, 0, 1, sha256(plain.encode()).hexdigest(), "email:2:7,email:17:29,ip:8:15,phone:30:45")
+    assert tuple(got[2]) == (2, 0, 0, 0, 0, sha256(b"").hexdigest(), "")
