@@ -103,6 +103,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark span; all columns stay."""
-    bad = contamination(docs, benchmark).filter("n_hit > 0").select(F.col("key").alias("_bad_key"))
-    key = F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit("")))
-    return docs.join(bad, key == F.col("_bad_key"), "left_anti")
+    bad = contamination(docs, benchmark).filter("n_hit > 0").select("key")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit(""))).alias("key"))
+    return rows.join(bad, "key", "left_anti").select("row.*")

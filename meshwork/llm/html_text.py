@@ -14,6 +14,7 @@ page gives an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -108,9 +109,12 @@ class PageText(HTMLParser):
     def render(self, html: str) -> str:
         self.reset()
         self.open: list[tuple[str, bool]] = []  # tag, whether it hides its content
+        self.n_open: Counter[str] = Counter()
         self.hidden = self.verbatim = 0
         self.flows = [Flow()]
         self.tables: list[list[list[str]]] = []
+        self.spans: list[tuple[int, int]] = []  # columns and rows of each open cell
+        self.taken: list[dict[int, int]] = []  # last row that a cell above reaches down to, by column of each table
         self.lists: list[list] = []  # kind and last number
         self.feed(html)
         self.close()
@@ -119,7 +123,7 @@ class PageText(HTMLParser):
         return self.flows[0].result()
 
     def inside(self, tag: str) -> bool:
-        return any(name == tag for name, _ in self.open)
+        return self.n_open[tag] > 0
 
     def end_head(self) -> None:
         while self.open and self.open[-1][0] == "head":
@@ -148,6 +152,7 @@ class PageText(HTMLParser):
         if tag in _VOID:
             return
         self.open.append((tag, hides))
+        self.n_open[tag] += 1
         self.hidden += hides
         if self.hidden:
             return
@@ -162,10 +167,12 @@ class PageText(HTMLParser):
             self.verbatim += 1
         elif tag == "table":
             self.tables.append([])
+            self.taken.append({})
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
         elif tag in _CELLS and self.tables:
             self.flows.append(Flow())
+            self.spans.append(tuple(min(max(_number(given.get(side), 1), 1), 1000) for side in ("colspan", "rowspan")))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -175,6 +182,8 @@ class PageText(HTMLParser):
 
     def end_open(self, tags: frozenset[str], stop: frozenset[str]) -> None:
         """End the innermost open element of ``tags``, with all inside it, unless one of ``stop`` is nearer."""
+        if not any(self.n_open[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             name = self.open[i][0]
             if name in tags:
@@ -185,8 +194,18 @@ class PageText(HTMLParser):
             elif name in stop:
                 return
 
+    def place(self, cell: str, columns: int, rows: int) -> None:
+        """Put a cell into the first free column of the last row of the table."""
+        row, number, taken = self.tables[-1][-1], len(self.tables[-1]) - 1, self.taken[-1]
+        while taken.get(len(row), -1) >= number:
+            row.append("")
+        if rows > 1:
+            taken.update(dict.fromkeys(range(len(row), len(row) + columns), number + rows - 1))
+        row += [cell, *[""] * (columns - 1)]
+
     def shut(self) -> None:
         tag, hides = self.open.pop()
+        self.n_open[tag] -= 1
         shown = not self.hidden
         self.hidden -= hides
         if not shown:
@@ -195,8 +214,9 @@ class PageText(HTMLParser):
             cell = self.flows.pop().result()
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(cell)
+            self.place(cell, *self.spans.pop())
         elif tag == "table":
+            self.taken.pop()
             rows = align(self.tables.pop())
             if rows:
                 self.flows[-1].gap(1)

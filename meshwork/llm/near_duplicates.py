@@ -122,6 +122,11 @@ def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[new], least, pairs[0], pairs[1]
 
 
+def _large(side: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus: it is shuffled at every size, never broadcast."""
+    return side.hint("merge")
+
+
 def with_possible_partner(texts: DataFrame, shingle: int, percent: int, partitions: int) -> DataFrame:
     """Rows of ``texts`` whose shingles occur elsewhere often enough for a link (step 0).
 
@@ -161,7 +166,7 @@ def with_possible_partner(texts: DataFrame, shingle: int, percent: int, partitio
     possible = stage_table(
         texts.mapInArrow(keys, "key long, doc_id long, n int").repartition(partitions, "key").mapInArrow(alone, "doc_id long, n int")
         .groupBy("doc_id").agg(F.sum("n").alias("n")).filter("n <= 0").select("doc_id"), "possible_ids")
-    return texts.join(possible, "doc_id", "left_semi")
+    return texts.join(_large(possible), "doc_id", "left_semi")
 
 
 def linked(first: np.ndarray, hashes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,14 +262,14 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
         texts.mapInArrow(parts, "key long, a long, b long").repartition(partitions, "key").mapInArrow(stars, "a long, b long"))
     members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     grouped = stage_table(
-        texts.join(members, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("grp"), "text")
+        texts.join(_large(members), F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("grp"), "text")
         .mapInArrow(sets, "doc_id long, grp long, n long, same long, hashes binary"), "shingle_sets")
     # Equal sets count once, under their smallest doc_id.
     classes = stage_table(grouped.groupBy("grp", "n", "same").agg(F.min("doc_id").alias("class_id")), "shingle_classes")
     sizes = classes.groupBy("grp").agg(F.count("n").alias("in_group")).filter("in_group > 1")
     blocks = F.ceil(F.col("in_group") / BLOCK).cast("int")
     opened = (
-        grouped.join(classes.select("class_id"), F.col("doc_id") == F.col("class_id"), "left_semi").join(sizes, "grp")
+        grouped.join(_large(classes.join(sizes, "grp").select("class_id", "in_group")), F.col("doc_id") == F.col("class_id")).drop("class_id")
         .withColumn("block", F.pmod(F.xxhash64("same"), blocks).cast("int"))
         .select("doc_id", "grp", "hashes", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

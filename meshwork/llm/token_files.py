@@ -178,8 +178,8 @@ def scan_records(spark: SparkSession, path: str) -> DataFrame:
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The offset index under ``path``, with start counted over all files."""
     records = spark.read.parquet(f"{path}/index")
-    # One row per file goes through this window, not one per record.
+    # One row per file goes through this window, not one per record. File numbers gain a digit after 99999.
     files = records.groupBy("file").agg(F.sum("n_tokens").alias("_n")).select(
-        "file", (F.sum("_n").over(Window.orderBy("file")) - F.col("_n")).alias("_before")
+        "file", (F.sum("_n").over(Window.orderBy(F.length("file"), "file")) - F.col("_n")).alias("_before")
     )
     return records.join(files, "file").withColumn("start", F.col("start") + F.col("_before")).drop("_before")
