@@ -98,7 +98,8 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 # Settled spans are spread by document. The key only brings equal edges together, so half of it will do.
                 pa.array(np.where(settled, doc[begins].astype(np.uint64), key[begins]).astype(np.uint32).view(np.int32)),
-                pa.array(doc[begins]), pa.array(place[begins]), pa.array(n.astype(np.int32)),
+                # The length of its edges already says how many an unsettled row has.
+                pa.array(doc[begins]), pa.array(place[begins]), pa.array(np.where(settled, n, 0).astype(np.int32)),
                 pa.array(np.where(settled, np.add.reduceat(edges & _SENT, begins), 0).view(np.int64)),
                 pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]),
             ], ["minimizer", "doc", "at", "n", "check", "edges"])
@@ -117,9 +118,10 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.zeros((len(data), 8), np.uint8)
         edges[:, :_HASH_BYTES] = data
         # The minimizer stands in for the bytes that did not travel, so only edges around one phrase can be mistaken.
-        key = np.repeat(batch.column("minimizer").to_numpy()[~settled], batch.column("n").to_numpy()[~settled])
+        n = np.diff(offsets)[~settled] // _HASH_BYTES
+        key = np.repeat(batch.column("minimizer").to_numpy()[~settled], n)
         edges[:, _HASH_BYTES:] = key.astype("<i4").view(np.uint8).reshape(-1, 4)[:, : 8 - _HASH_BYTES]
-        parts.append([edges.view("<u8").ravel(), *(batch.column(c).to_numpy()[~settled] for c in ("doc", "at", "n"))])
+        parts.append([edges.view("<u8").ravel(), *(batch.column(c).to_numpy()[~settled] for c in ("doc", "at")), n])
     if not parts:
         return
     edges, doc, at, n = (np.concatenate(x) for x in zip(*parts))
