@@ -2,10 +2,11 @@
 
 Each rule looks at one measure of a document and votes good, bad or abstains.
 No rule is trusted as such: expectation-maximisation over the votes of the
-whole corpus estimates how often each rule votes each way on good and on bad
-documents, and a document is kept when its posterior probability of being
-good is at least one half. One odd measure thus costs a document little when
-the other rules speak for it.
+whole corpus estimates how often each rule votes bad on good documents and on
+each kind of junk, and a document is kept when its posterior probability of
+being good is at least one half. Several rules watch for each kind of junk, so
+their agreement tells junk from a rule that errs: one odd measure costs a
+document little when the other rules speak for it.
 
 Only the distinct vote patterns (at most 3 to the power of the number of
 rules) and their counts reach the driver, whatever the size of the corpus.
@@ -14,8 +15,8 @@ Measures and verdicts are built-in column expressions.
 
 from __future__ import annotations
 
-from functools import reduce
 from math import exp, log
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +31,20 @@ _WINDOW = 5
 #: with the length of any text, so long texts are judged by windows of this size.
 VARIETY_WORDS = 1000
 
-#: Measure, value up to which a rule votes good, value from which it votes bad.
-#: Between the two it abstains. Measures that tend to be odd together share a
-#: rule, since the estimates take the rules as independent.
-RULES: dict[str, tuple[float, float]] = {
-    "symbols": (0.05, 0.25),
-    "shouting": (0.1, 0.35),
-    "repetition": (0.7, 1.0),
-    "shortness": (0.02, 1.0),
+#: Words among which a word is expected not to return.
+ECHO_WORDS = 10
+
+#: By kind of junk, the rules that watch for it: the value of the measure up to
+#: which a rule votes good, and from which it votes bad. Between, it abstains.
+RULES: dict[str, dict[str, tuple[float, float]]] = {
+    "clutter": {"symbols": (0.05, 0.25), "marks": (0.1, 0.2), "odd_words": (0.25, 0.4)},
+    "repetition": {"variety": (0.5, 0.75), "echoes": (0.2, 0.35), "doublings": (0.05, 0.25), "lines": (0.15, 0.35)},
+    "shouting": {"capital_pairs": (0.1, 0.35), "capitals": (0.15, 0.4)},
 }
+NAMES = [rule for rules in RULES.values() for rule in rules]
+
+_ODD_WORD = (
+    r"(?<!\S)(?![\"'“”‘’«»„()\[\]¿¡-]*+[\p{L}\p{M}\p{N}][\p{L}\p{M}\p{N}\"'“”‘’«»()\[\].,:;!?…-]*+(?!\S))\S++")
 
 
 def repeat_words(words: Column, window: int = _WINDOW) -> Column:
@@ -81,7 +87,12 @@ def measures(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}{2}")).cast("long").alias("n_capital_pairs"),
+        F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
+        F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\p{N}\s]")).cast("long").alias("n_marks"),
+        F.regexp_count("text", F.lit(_ODD_WORD)).cast("long").alias("n_odd_words"),
+        F.regexp_count("text", F.lit(r"(?<!\S)(\S++)\s++\1(?!\S)")).cast("long").alias("n_doublings"),
         window_distinct(F.col("words")).alias("n_distinct"),
+        window_distinct(F.col("words"), ECHO_WORDS).alias("n_distinct_nearby"),
         bind(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))).alias("lines"),
         repeat_words(F.col("words")).alias("n_repeat_words"),
     ).select("*", F.col("lines.n").cast("long").alias("n_lines"), F.col("lines.dup").cast("long").alias("n_dup_lines")).drop("lines")
@@ -91,52 +102,71 @@ def votes(measured: DataFrame) -> DataFrame:
     """Adds one column per rule: 1 good, -1 bad, 0 abstains. Texts without words abstain."""
     measure = {
         "symbols": F.col("n_symbols") / F.col("n_words"),
-        "shouting": 2 * F.col("n_capital_pairs") / F.col("word_chars"),
-        "repetition": F.greatest(
-            F.col("n_dup_lines") / F.col("n_lines") / 0.4, (1 - F.col("n_distinct") / F.col("n_words")) / 0.8),
-        "shortness": 1 / F.col("n_words"),
+        "marks": F.col("n_marks") / F.col("word_chars"),
+        "odd_words": F.col("n_odd_words") / F.col("n_words"),
+        "variety": 1 - F.col("n_distinct") / F.col("n_words"),
+        "echoes": 1 - F.col("n_distinct_nearby") / F.col("n_words"),
+        "doublings": 2 * F.col("n_doublings") / F.col("n_words"),
+        "lines": F.col("n_dup_lines") / F.col("n_lines"),
+        "capital_pairs": 2 * F.col("n_capital_pairs") / F.col("word_chars"),
+        "capitals": F.col("n_capitals") / F.col("word_chars"),
     }
     return measured.withColumns({
         f"vote_{rule}": F.when(F.col("n_words") == 0, 0).when(measure[rule] <= good, 1).when(measure[rule] >= bad, -1).otherwise(0)
-        for rule, (good, bad) in RULES.items()
+        for rules in RULES.values() for rule, (good, bad) in rules.items()
     })
 
 
-def fit(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50, blame: float = 0.002) -> tuple[float, list[dict[int, float]]]:
-    """What the votes say about a document being good, in log odds.
+class Estimates(NamedTuple):
+    """For good documents, then each kind of junk: its share, and how often each rule votes bad on it."""
 
-    ``patterns`` holds each distinct pattern of votes with its count. The
-    unknowns are the share of good documents and, for each rule, how often its
-    votes are bad on good and on bad documents; an abstention says nothing.
-    The bounds of the rules are set wide of ordinary prose, so a rule is held
-    to blame at most the share ``blame`` of the good documents: this keeps a
-    kind of junk that only one rule sees from passing for good. Estimates are
-    smoothed by a few made-up documents, which decide a tiny corpus. Returns
-    the log odds before any vote and what each rule's vote adds.
-    """
-    smooth, prior, n_rules = 20.0, 0.85, len(patterns[0][0]) if patterns else 0
-    wrong, caught = [blame] * n_rules, [0.3] * n_rules
-    total = sum(n for _, n in patterns)
+    share: list[float]
+    bad: list[list[float]]
+
+    def odds(self) -> list[tuple[float, list[dict[int, float]]]]:
+        """For each kind of junk against good: log odds before any vote, and what each rule's vote adds."""
+        good = self.bad[0]
+        return [
+            (log(share / self.share[0]), [{-1: log(b / g), 0: 0.0, 1: log((1 - b) / (1 - g))} for b, g in zip(bad, good)])
+            for share, bad in zip(self.share[1:], self.bad[1:])]
 
-    def weights() -> tuple[float, list[dict[int, float]]]:
-        return log(prior / (1 - prior)), [
-            {-1: log(w / c), 0: 0.0, 1: log((1 - w) / (1 - c))} for w, c in zip(wrong, caught)]
+    def p_good(self, pattern: tuple[int, ...]) -> float:
+        return self._classes(pattern, self.odds())[0]
 
+    @staticmethod
+    def _classes(pattern: tuple[int, ...], odds: list[tuple[float, list[dict[int, float]]]]) -> list[float]:
+        chance = [1.0] + [exp(base + sum(add[r][v] for r, v in enumerate(pattern))) for base, add in odds]
+        return [c / sum(chance) for c in chance]
+
+
+def fit(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100, smooth: float = 20.0) -> Estimates:
+    """Shares of good documents and of each kind of junk, and every rule's errors, from the votes alone.
+
+    ``patterns`` holds each distinct pattern of votes with its count. The
+    estimates start from what the rules are made for: a rule seldom votes bad
+    on good documents and mostly does on the junk it watches for. As many
+    made-up documents of each class as ``smooth`` says vote that way, which
+    decides a tiny corpus and is outweighed in a large one. An abstention says
+    nothing.
+    """
+    expected = Estimates(
+        [0.9] + [0.1 / len(RULES)] * len(RULES),
+        [[0.02] * len(NAMES)] + [[0.7 if rule in rules else 0.05 for rule in NAMES] for rules in RULES.values()])
+    now, total = expected, sum(n for _, n in patterns)
     for _ in range(rounds):
-        base, add = weights()
-        n_good = 0.0
-        good, bad = ([{-1: 0.0, 0: 0.0, 1: 0.0} for _ in range(n_rules)] for _ in range(2))
+        odds = now.odds()
+        size = [0.0] * len(now.share)
+        bad, cast = ([[0.0] * len(NAMES) for _ in size] for _ in range(2))
         for pattern, n in patterns:
-            p = 1 / (1 + exp(-base - sum(add[r][v] for r, v in enumerate(pattern))))
-            n_good += n * p
-            for r, v in enumerate(pattern):
-                good[r][v] += n * p
-                bad[r][v] += n * (1 - p)
-        prior = (n_good + smooth * 0.85) / (total + smooth)
-        for r in range(n_rules):
-            wrong[r] = min(blame, (good[r][-1] + smooth * blame) / (good[r][-1] + good[r][1] + smooth))
-            caught[r] = max(2 * blame, (bad[r][-1] + smooth * 0.3) / (bad[r][-1] + bad[r][1] + smooth))
-    return weights()
+            for c, p in enumerate(Estimates._classes(pattern, odds)):
+                size[c] += n * p
+                for r, vote in enumerate(pattern):
+                    cast[c][r] += n * p * (vote != 0)
+                    bad[c][r] += n * p * (vote == -1)
+        now = Estimates(
+            [(s + smooth * e) / (total + smooth) for s, e in zip(size, expected.share)],
+            [[(b + smooth * e) / (v + smooth) for b, v, e in zip(*rows)] for rows in zip(bad, cast, expected.bad)])
+    return now
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -147,14 +177,16 @@ def judge(docs: DataFrame) -> DataFrame:
     five-word windows. One row per input row.
     """
     voted = stage_table(votes(measures(docs)), "quality_votes")
-    names = [f"vote_{rule}" for rule in RULES]
-    patterns = [(tuple(row[:-1]), row[-1]) for row in voted.groupBy(*names).count().collect()]
-    base, add = fit(patterns)
-    odds = reduce(
-        lambda total, pair: total + F.when(F.col(pair[0]) == 1, pair[1][1]).when(F.col(pair[0]) == -1, pair[1][-1]).otherwise(pair[1][0]),
-        zip(names, add), F.lit(base))
+    votes_of = [f"vote_{rule}" for rule in NAMES]
+    patterns = [(tuple(row[:-1]), row[-1]) for row in voted.groupBy(*votes_of).count().collect()]
+    junk = F.lit(0.0)
+    for base, add in fit(patterns).odds():
+        odds = F.lit(base)
+        for vote, adds in zip(votes_of, add):
+            odds += F.when(F.col(vote) == 1, adds[1]).when(F.col(vote) == -1, adds[-1]).otherwise(0.0)
+        junk += F.exp(odds)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return voted.withColumns({"p_good": 1 / (1 + F.exp(-odds)), "base_failed": failed}).withColumn(
+    return voted.withColumns({"p_good": 1 / (1 + junk), "base_failed": failed}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
 
 

@@ -135,16 +135,39 @@ def test_quality_of_prose_does_not_depend_on_its_length(spark):
     prose = [f"w{i}" for i in draw.choice(30_000, 300_000, p=share / share.sum())]
     dull = [f"w{i}" for i in draw.integers(0, 40, 3_000)]
     docs = spark.createDataFrame([(n, " ".join(prose[:n])) for n in (500, 5_000, 300_000)] + [(1, " ".join(dull))], "doc_id long, text string")
-    got = {r.doc_id: r.vote_repetition for r in quality.votes(quality.measures(docs)).collect()}
+    got = {r.doc_id: r.vote_variety for r in quality.votes(quality.measures(docs)).collect()}
     assert got == {500: 1, 5_000: 1, 300_000: 1, 1: -1}
 
 
 def test_quality_estimates_separate_junk():
-    """One rule sees each kind of junk; prose gets good votes throughout."""
-    patterns = [((1, 1, 1, 1), 9000), ((1, 0, 1, 0), 300), ((-1, 1, 1, 1), 400), ((1, -1, 1, 1), 300), ((1, 1, -1, 1), 300)]
-    base, add = quality.fit(patterns)
-    odds = [base + sum(add[r][v] for r, v in enumerate(p)) for p, _ in patterns]
-    assert [o > 0 for o in odds] == [True, True, False, False, False]
+    """Rules that agree reject even rare junk; one bad vote against good ones costs nothing."""
+    def votes(**bad: int) -> tuple[int, ...]:
+        return tuple(bad.get(rule, 1) for rule in quality.NAMES)
+
+    good = [votes(), votes(lines=0), votes(marks=-1), votes(variety=-1), votes(capital_pairs=0, symbols=-1)]
+    junk = [votes(symbols=-1, marks=-1, odd_words=-1), votes(echoes=-1, doublings=-1), votes(capital_pairs=-1, capitals=-1)]
+    for size in (1, 1000):
+        counts = [9000, 300, 30, 30, 10, 400, 9, 30]
+        estimates = quality.fit([(p, n * size) for p, n in zip(good + junk, counts)])
+        assert [estimates.p_good(p) >= 0.5 for p in good + junk] == [True] * 5 + [False] * 3
+
+
+def test_quality_verdicts(spark):
+    """Made-up prose with one oddity is kept; junk that several rules see is not."""
+    draw = np.random.default_rng(6)
+    words = ["".join(chr(97 + c) for c in draw.integers(0, 26, 6)) for _ in range(3_000)]
+    prose = [list(draw.choice(words, 120)) for _ in range(300)]
+    odd = {
+        1: " ".join(prose[0]) + "".join(f" {n}%" for n in range(40)),
+        2: " ".join(w + "***" for w in prose[1]),
+        3: " ".join(f"{w} {w}" for w in prose[2]),
+        4: " ".join(prose[3]).upper(),
+        5: "",
+    }
+    rows = [*odd.items(), *((10 + i, " ".join(p)) for i, p in enumerate(prose)), *((1000 + i, odd[2]) for i in range(20))]
+    got = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(1, 6)] == [True, False, False, False, False]
+    assert all(got[10 + i] for i in range(300))
 
 
 def test_token_counts_match_the_library(odd_texts, odd_documents, tokenizer_dir):
