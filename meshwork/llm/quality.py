@@ -37,15 +37,12 @@ ECHO_WORDS = 10
 #: By kind of junk, the rules that watch for it: the value of the measure up to
 #: which a rule votes good, and from which it votes bad. Between, it abstains.
 RULES: dict[str, dict[str, tuple[float, float]]] = {
-    "clutter": {"symbols": (0.05, 0.25), "marks": (0.1, 0.2), "odd_words": (0.25, 0.4)},
+    "clutter": {"symbols": (0.05, 0.25), "marks": (0.1, 0.2), "rare_marks": (0.25, 0.4)},
     "repetition": {"variety": (0.5, 0.75), "echoes": (0.2, 0.35), "doublings": (0.05, 0.25), "lines": (0.15, 0.35)},
     "shouting": {"capital_pairs": (0.1, 0.35), "capitals": (0.15, 0.4)},
 }
 NAMES = [rule for rules in RULES.values() for rule in rules]
 
-_ODD_WORD = (
-    r"(?<!\S)(?![\"'“”‘’«»„()\[\]¿¡-]*+[\p{L}\p{M}\p{N}][\p{L}\p{M}\p{N}\"'“”‘’«»()\[\].,:;!?…-]*+(?!\S))\S++")
-
 
 def repeat_words(words: Column, window: int = _WINDOW) -> Column:
     """Words inside windows of ``window`` words whose sequence occurs twice or more in ``words``."""
@@ -88,9 +85,9 @@ def measures(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}{2}")).cast("long").alias("n_capital_pairs"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-        F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\p{N}\s]")).cast("long").alias("n_marks"),
-        F.regexp_count("text", F.lit(_ODD_WORD)).cast("long").alias("n_odd_words"),
-        F.regexp_count("text", F.lit(r"(?<!\S)(\S++)\s++\1(?!\S)")).cast("long").alias("n_doublings"),
+        F.regexp_count("text", F.lit(r"[!-/:-@\[-`{-~]")).cast("long").alias("n_marks"),
+        F.regexp_count("text", F.lit(r"[#$%&*+/<=>@\\^_`{|}~]++")).cast("long").alias("n_rare_marks"),
+        F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))).cast("long").alias("n_doublings"),
         window_distinct(F.col("words")).alias("n_distinct"),
         window_distinct(F.col("words"), ECHO_WORDS).alias("n_distinct_nearby"),
         bind(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))).alias("lines"),
@@ -103,7 +100,7 @@ def votes(measured: DataFrame) -> DataFrame:
     measure = {
         "symbols": F.col("n_symbols") / F.col("n_words"),
         "marks": F.col("n_marks") / F.col("word_chars"),
-        "odd_words": F.col("n_odd_words") / F.col("n_words"),
+        "rare_marks": F.col("n_rare_marks") / F.col("n_words"),
         "variety": 1 - F.col("n_distinct") / F.col("n_words"),
         "echoes": 1 - F.col("n_distinct_nearby") / F.col("n_words"),
         "doublings": 2 * F.col("n_doublings") / F.col("n_words"),
@@ -169,16 +166,10 @@ def fit(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100, smooth:
     return now
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Measures of every document with ``p_good``, ``base_failed`` and ``kept``.
-
-    A document fails the base rule, and is not kept whatever the votes say,
-    with fewer than 10 words or with more than 20 % of its words in repeated
-    five-word windows. One row per input row.
-    """
-    voted = stage_table(votes(measures(docs)), "quality_votes")
+def verdicts(voted: DataFrame, counts: DataFrame) -> DataFrame:
+    """Adds ``p_good``, ``base_failed`` and ``kept`` to votes, given the number of documents of each vote pattern."""
     votes_of = [f"vote_{rule}" for rule in NAMES]
-    patterns = [(tuple(row[:-1]), row[-1]) for row in voted.groupBy(*votes_of).count().collect()]
+    patterns = [(tuple(row[v] for v in votes_of), row["count"]) for row in counts.collect()]
     junk = F.lit(0.0)
     for base, add in fit(patterns).odds():
         odds = F.lit(base)
@@ -190,7 +181,27 @@ def judge(docs: DataFrame) -> DataFrame:
         "kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
 
 
+def pattern_counts(voted: DataFrame) -> DataFrame:
+    return voted.groupBy(*[f"vote_{rule}" for rule in NAMES]).count()
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """Measures of every document with ``p_good``, ``base_failed`` and ``kept``.
+
+    A document fails the base rule, and is not kept whatever the votes say,
+    with fewer than 10 words or with more than 20 % of its words in repeated
+    five-word windows. One row per input row.
+    """
+    voted = stage_table(votes(measures(docs.select("doc_id", "text"))), "quality_votes")
+    return verdicts(voted, pattern_counts(voted))
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are kept, with all their columns."""
-    judged = judge(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    """The rows of ``docs`` that are kept, with all their columns.
+
+    The documents are measured twice, once for the estimates and once for the
+    verdicts, so that no second copy of their texts is written.
+    """
+    counts = pattern_counts(votes(measures(docs.select("doc_id", "text"))))
+    judged = verdicts(votes(measures(docs.select("doc_id", "text", F.struct("*").alias("document")))), counts)
     return judged.filter("kept").select("document.*")

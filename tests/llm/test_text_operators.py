@@ -145,7 +145,7 @@ def test_quality_estimates_separate_junk():
         return tuple(bad.get(rule, 1) for rule in quality.NAMES)
 
     good = [votes(), votes(lines=0), votes(marks=-1), votes(variety=-1), votes(capital_pairs=0, symbols=-1)]
-    junk = [votes(symbols=-1, marks=-1, odd_words=-1), votes(echoes=-1, doublings=-1), votes(capital_pairs=-1, capitals=-1)]
+    junk = [votes(symbols=-1, marks=-1, rare_marks=-1), votes(echoes=-1, doublings=-1), votes(capital_pairs=-1, capitals=-1)]
     for size in (1, 1000):
         counts = [9000, 300, 30, 30, 10, 400, 9, 30]
         estimates = quality.fit([(p, n * size) for p, n in zip(good + junk, counts)])
