@@ -1,16 +1,12 @@
 """Text scoring with a byte-level context-tree model trained on the corpus.
 
-Each byte is coded as eight binary choices. For every choice there is a tree
-of contexts: no context, the byte before, the two bytes before. Each node
-estimates its choice by the Krichevsky-Trofimov rule, and context-tree
-weighting mixes the nodes on a text's path by how well each depth coded the
-training texts, so no depth has to be chosen. Counts cover all training texts;
-two bytes of context bound the trained model at 2^24 values, which every task
-can hold.
+The score comes from the context tree of ``context_tree``, which mixes the
+estimates after no, one and up to five bytes of context.
 
 Along with the score come the counts of a word model with add-one smoothing.
-Its vocabulary grows with the corpus, so it is never gathered: the words of
-documents with neighbouring ids travel together to their totals and back.
+Neither model is ever gathered, as both grow with the corpus: the words and
+contexts of documents with neighbouring ids travel together to what training
+knows of them, and back.
 
 A text is scored up to and including its end, so an empty text (or null) has
 the probability of ending at once. Words are runs without ASCII white space,
@@ -26,117 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meshwork.llm.hashing import slices, split_words, text_buffers
+from meshwork.llm.context_tree import context_chances, text_scores
+from meshwork.llm.hashing import slices, split_words
 from meshwork.sources.store import stage_table
 
 #: Text of documents with neighbouring ids that is scored together.
 CHUNK_TEXT_BYTES = 16 << 20
 
-_END = 255  # never occurs in UTF-8
 _END_TOKEN = np.uint64(0)
 
 
-def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte and end of every text its value under the two bytes before; each text's first."""
-    data, offsets = text_buffers(texts)
-    n = len(texts)
-    line = np.full(len(data) + 2 * n + 2, _END, np.int32)
-    text = np.repeat(np.arange(n), np.diff(offsets))
-    line[np.arange(len(data)) + 2 * text + 2] = data
-    codes = line[:-2] << 16 | line[1:-1] << 8 | line[2:]
-    scored = np.ones(len(codes), bool)
-    scored[offsets[1:] + 2 * np.arange(n) + 1] = False  # the second end only separates
-    return codes[scored], offsets[:-1] + np.arange(n)
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function for x > 0, by Stirling's series above 8."""
-    low = np.ones_like(x)
-    for k in range(8):
-        low *= np.where(x < 1e6, x + k, 1.0)
-    z = np.where(x < 1e6, x + 8, x)
-    return (z - 0.5) * np.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z**3) - np.log(low)
-
-
-class ContextTree:
-    """Log10 probability of each byte after each two-byte context."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        contexts, row = np.unique(codes >> 8, return_inverse=True)
-        deep = np.zeros((len(contexts), 512))
-        deep[row, 256 + (codes & 255)] = counts
-        self._sum_up(deep)
-        last = contexts & 255
-        middle = np.zeros((256, 512))
-        np.add.at(middle, last, deep)
-        root = middle.sum(0)
-
-        coded_deep = np.zeros((256, 256))
-        np.add.at(coded_deep, last, self._coded(deep))
-        own = self._coded(middle)
-        stop = 1 / (1 + np.exp(np.clip(coded_deep - own, -700, 700)))  # weight of one byte of context
-        weighted = np.logaddexp(own, coded_deep) - np.log(2)
-        stop_root = 1 / (1 + np.exp(np.clip(weighted.sum(0) - self._coded(root), -700, 700)))
-
-        at_root = self._choice(root)
-        at_middle = np.where(middle[:, :256] > 0, self._choice(middle), at_root)
-        at_deep = np.where(deep[:, :256] > 0, self._choice(deep), at_middle[last])
-        mixed = stop_root * at_root + (1 - stop_root) * (stop[last] * at_middle[last] + (1 - stop[last]) * at_deep)
-        plain = stop_root * at_root + (1 - stop_root) * at_middle
-        self.log10 = np.concatenate((self._bytes(plain), self._bytes(mixed))).astype(np.float32).ravel()
-        self.row = np.arange(1 << 16, dtype=np.int32) & 255  # contexts never seen use their last byte alone
-        self.row[contexts] = 256 + np.arange(len(contexts))
-
-    @staticmethod
-    def _sum_up(tree: np.ndarray) -> None:
-        """Node i splits into nodes 2i and 2i + 1; node 256 + b is byte b."""
-        for level in (128, 64, 32, 16, 8, 4, 2, 1):
-            tree[:, level : 2 * level] = tree[:, 2 * level : 4 * level : 2] + tree[:, 2 * level + 1 : 4 * level : 2]
-
-    @staticmethod
-    def _coded(tree: np.ndarray) -> np.ndarray:
-        """Log probability that each node's estimates gave to its own choices."""
-        zero, one = tree[..., 0::2], tree[..., 1::2]
-        out = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
-        out[..., 0] = 0
-        return out
-
-    @staticmethod
-    def _choice(tree: np.ndarray) -> np.ndarray:
-        """Estimated probability of a one at each node."""
-        return (tree[..., 1::2] + 0.5) / (tree[..., 0::2] + tree[..., 1::2] + 1)
-
-    @staticmethod
-    def _bytes(one: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(one), 512))
-        for level in (1, 2, 4, 8, 16, 32, 64, 128):
-            nodes = slice(level, 2 * level)
-            out[:, 2 * level : 4 * level : 2] = out[:, nodes] + np.log10(1 - one[:, nodes])
-            out[:, 2 * level + 1 : 4 * level : 2] = out[:, nodes] + np.log10(one[:, nodes])
-        return out[:, 256:]
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        codes, first = coded(texts)
-        return np.add.reduceat(self.log10[self.row[codes >> 8] * 256 + (codes & 255)].astype(np.float64), first) if len(first) else np.zeros(0)
-
-
-def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct codes of the partition's texts; only a slice's and the distinct ones are held."""
-    held, n = np.zeros(0, np.int32), np.zeros(0, np.int64)
-    for whole in batches:
-        for batch in slices(whole):
-            found, counts = np.unique(coded(batch.column("text"))[0], return_counts=True)
-            held, at = np.unique(np.concatenate((held, found)), return_inverse=True)
-            n = np.bincount(at, np.concatenate((n, counts)), minlength=len(held)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(n)], ["code", "n"])
-
-
-def train(texts: DataFrame) -> ContextTree:
-    """The context tree of all ``texts``. At most 2^24 counts reach the driver."""
-    counts = texts.select("text").mapInArrow(_byte_counts, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    return ContextTree(counts["code"].to_numpy(), counts["n"].to_numpy())
-
-
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each followed by its end token, and each text's first."""
     parts, sizes = [], []
@@ -187,18 +82,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, base_score (log10 probability under the word model) and
     score (log10 probability under the context tree).
     """
-    spark = docs.sparkSession
     size, rows = docs.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     together = max(1, rows * CHUNK_TEXT_BYTES // max(size or 0, 1))
     by_text = -1 - F.pmod(F.xxhash64("text"), F.lit((size or 0) // CHUNK_TEXT_BYTES + 1))
     parted = docs.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(F.floor(F.abs("doc_id") / together), by_text).cast("long").alias("chunk"))
-    tree = spark.sparkContext.broadcast(train(parted.filter(~F.col("held_out"))))
+    partitions = (size or 0) // CHUNK_TEXT_BYTES + 1
 
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         text = texts["text"].combine_chunks()
-        text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
+        words, contexts = (answers.filter(keep).combine_chunks() for keep in (answers["codes"].is_null(), answers["codes"].is_valid()))
         known = words["word"].to_numpy().view(np.uint64)
         order = np.argsort(known)
         counts = words["n"].to_numpy()[order]
@@ -211,14 +105,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.diff(first),
             "n_known": np.add.reduceat((counts[at] > 0).astype(np.int64), first[:-1]),
             "log_counts": np.add.reduceat(log_counts[at], first[:-1]), "new_words": new_words,
-            "score": np.concatenate([tree.value.score(part.column(0)) for part in slices(pa.RecordBatch.from_arrays([text], ["text"]))]),
+            "score": text_scores(text, contexts["last_two"].to_numpy(), contexts["codes"].combine_chunks(), contexts["chances"].combine_chunks()),
         })
 
     totals = (
         parted.select("text", "held_out", "chunk").mapInArrow(_word_counts, "word long, chunk long, n long")
-        .repartition((size or 0) // CHUNK_TEXT_BYTES + 1, "word").mapInArrow(_totals, "word long, chunk long, n long, first boolean"))
+        .repartition(partitions, "word").mapInArrow(_totals, "word long, chunk long, n long, first boolean"))
+    answers = totals.unionByName(context_chances(parted, partitions), allowMissingColumns=True)
     scored = stage_table(
-        parted.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        parted.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
             score, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, new_words long, score double"), "scores")
     trained, vocabulary = scored.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum("new_words")).first()
     trained, vocabulary = trained or 0, vocabulary or 0

@@ -6,13 +6,15 @@ import math
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meshwork.llm import decontaminate, language_model, near_duplicates, quality, substrings, token_counts, token_files
+from meshwork.llm import context_tree, decontaminate, language_model, near_duplicates, quality, substrings, token_counts, token_files
 
 LAST = (1 << 63) - 1
 
@@ -229,15 +231,68 @@ def test_language_model(monkeypatch, spark, odd_texts, odd_documents):
     assert language_model.score_texts(odd_documents.limit(0), F.lit(False)).count() == 0
 
 
+def plain_tree_scores(trained: list[bytes], texts: list[bytes], depth: int) -> list[float]:
+    """Context-tree weighting node by node; a node is the choices made so far and the bytes before, nearest first."""
+    def choices(text: bytes):
+        line = b"\xff" * depth + text + b"\xff"
+        for i in range(depth, len(line)):
+            bits = f"{line[i]:08b}"
+            for k in range(8):
+                yield bits[:k], line[i - depth : i][::-1], int(bits[k])
+
+    count: dict[tuple[str, bytes], list[int]] = {}
+    for text in trained:
+        for made, before, bit in choices(text):
+            for d in range(depth + 1):
+                count.setdefault((made, before[:d]), [0, 0])[bit] += 1
+    longer: dict[tuple[str, bytes], list[tuple[str, bytes]]] = {}
+    for made, context in count:
+        if context:
+            longer.setdefault((made, context[:-1]), []).append((made, context))
+
+    def own(node) -> float:
+        a, b = count[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(node) -> float:
+        if len(node[1]) == depth:
+            return own(node)
+        return math.log((math.exp(own(node)) + math.exp(sum(map(weighted, longer[node])))) / 2)
+
+    def chance(made: str, before: bytes, d: int = 0) -> float:
+        node = made, before[:d]
+        a, b = count.get(node, (0, 0))
+        here = (b + 0.5) / (a + b + 1)
+        if d == depth or (made, before[: d + 1]) not in count:
+            return here
+        stop = math.exp(own(node) - weighted(node)) / 2
+        return stop * here + (1 - stop) * chance(made, before, d + 1)
+
+    return [sum(math.log10(p if bit else 1 - p) for made, before, bit in choices(t) for p in [chance(made, before)]) for t in texts]
+
+
+@pytest.mark.parametrize("chunk_bytes, chunks_per_copy", [(1 << 24, 1000), (8, 2)])
+def test_scores_equal_plain_context_tree_weighting(monkeypatch, spark, chunk_bytes, chunks_per_copy):
+    monkeypatch.setattr(language_model, "CHUNK_TEXT_BYTES", chunk_bytes)
+    monkeypatch.setattr(context_tree, "CHUNKS_PER_COPY", chunks_per_copy)
+    texts = ["abracadabra", "abra", "", None, "cadabra é", "漢字 abra", "barb", "zebra abracadabra", "b", "abracadabra"]
+    rows = [(i, t, i % 3 == 2) for i, t in enumerate(texts)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held")).collect()
+    plain = [(t or "").encode() for t in texts]
+    want = plain_tree_scores([t for t, row in zip(plain, rows) if not row[2]], plain, context_tree.DEPTH)
+    assert [r.score for r in sorted(got)] == pytest.approx(want, abs=1e-4)
+
+
 def test_context_tree_gives_probabilities():
-    import pyarrow as pa
-
-    codes, first = language_model.coded(pa.array(["abab", "", None, "ba"]))
-    assert first.tolist() == [0, 5, 6, 7]
-    tree = language_model.ContextTree(*np.unique(codes, return_counts=True))
-    for context in (0, 0xFFFF, ord("a") << 8 | ord("b"), 0x1234):
-        row = tree.log10[tree.row[context] * 256 :][:256]
-        assert (10.0 ** row.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+    codes = context_tree.coded(pa.array(["abracadabra", "", None, "abra"]))[0]
+    group = codes >> 32
+    codes, n = np.unique(codes[group == group[3]], return_counts=True)
+    top = context_tree.top_levels(np.full((256, 256), 2.0), np.zeros((256, 256)))
+    for context in (int(codes[0]) >> 8, int(codes[0]) >> 32 << 24 | 0x123456):
+        every = np.arange(256) | context << 8
+        for tree in (None, context_tree.subtree(codes, n)):
+            assert (10 ** context_tree.log10_chances(every, tree, top)).sum() == pytest.approx(1)
 
 
 def test_unrelated_sets_share_no_part():
