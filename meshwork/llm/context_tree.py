@@ -32,6 +32,9 @@ DEPTH = 5
 #: Chunks whose contexts one copy of a subtree answers.
 CHUNKS_PER_COPY = 1000
 
+#: Tasks among which even a small corpus has its subtrees dealt, as there are thousands of them.
+LEAST_TASKS = 16
+
 _END = 255  # never occurs in UTF-8
 _LOW = np.int64(0xFFFFFFFF)
 _LEVELS = range(8)
@@ -258,8 +261,9 @@ def context_chances(texts: DataFrame, partitions: int) -> DataFrame:
     (the low halves, 4 bytes each) and chances (4-byte floats).
     """
     spark = texts.sparkSession
-    asked = stage_table(texts.select("text", "held_out", "chunk").mapInArrow(
-        _chunk_contexts, "last_two int, chunk long, codes binary, counts binary"), "contexts")
+    partitions = max(partitions, LEAST_TASKS)
+    # Read twice rather than written: contexts take about half as much room as the texts.
+    asked = texts.select("text", "held_out", "chunk").mapInArrow(_chunk_contexts, "last_two int, chunk long, codes binary, counts binary")
     tree = stage_table(asked.repartition(partitions, "last_two").sortWithinPartitions("last_two").mapInArrow(
         _subtrees, "last_two int, codes binary, counts binary, bytes array<double>, below array<double>"), "context_tree")
     sums = (
