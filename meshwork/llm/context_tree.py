@@ -55,18 +55,26 @@ def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[at], offsets[:-1] + np.arange(n)
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function for x > 0, by Stirling's series above 8."""
-    low = np.ones_like(x)
-    for k in range(8):
-        low *= np.where(x < 1e6, x + k, 1.0)
-    z = np.where(x < 1e6, x + 8, x)
-    return (z - 0.5) * np.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z**3) - np.log(low)
+_TABLED = np.arange(1, 1 << 12)
+_LOG_GAMMA = {  # of n + 0.5 and n + 1 for small n
+    0.5: np.log(np.pi) / 2 + np.concatenate(([0], np.cumsum(np.log(_TABLED - 0.5)))),
+    1.0: np.concatenate(([0], np.cumsum(np.log(_TABLED)))),
+}
+
+
+def log_gamma(n: np.ndarray, more: float) -> np.ndarray:
+    """Natural logarithm of the gamma function of counts plus 0.5 or 1: from a table, then by Stirling's series."""
+    out = _LOG_GAMMA[more][np.minimum(n, len(_TABLED)).astype(np.int64)]
+    large = n > len(_TABLED)
+    if large.any():
+        x = n[large] + more
+        out[large] = (x - 0.5) * np.log(x) - x + np.log(2 * np.pi) / 2 + 1 / (12 * x)
+    return out
 
 
 def log_coded(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
     """Log probability that a node's estimates gave to its own choices."""
-    return log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1.0) - np.log(np.pi)
+    return log_gamma(zero, 0.5) + log_gamma(one, 0.5) - log_gamma(zero + one, 1.0) - np.log(np.pi)
 
 
 def stop_weight(own: np.ndarray, below: np.ndarray) -> np.ndarray:
@@ -98,7 +106,7 @@ def subtree(codes: np.ndarray, n: np.ndarray) -> list[list[Nodes]]:
         nodes = []
         for level in _LEVELS:
             keys = codes >> (8 - level)
-            begins = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            begins = _starts(keys)
             one = np.add.reduceat(n * (codes >> (7 - level) & 1), begins).astype(float)
             total = np.add.reduceat(n, begins).astype(float)
             keys, own, stop = keys[begins], log_coded(total - one, one), np.ones(len(begins))
@@ -188,9 +196,9 @@ def _add(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
-def _group_starts(codes: np.ndarray) -> np.ndarray:
-    group = codes >> 32
-    return np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))) if len(codes) else np.zeros(0, np.int64)
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
 
 
 def _chunk_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,11 +213,12 @@ def _chunk_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for batch in slices(whole.slice(a, b - a)):
                 own, first = coded(batch.column("text"))
                 trains = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(np.append(first, len(own))))
-                found, at = np.unique(own, return_inverse=True)
-                codes.append(found)
-                counts.append(np.bincount(at, trains, len(found)))
+                own = np.sort(own << 1 | trains)  # plain sorts are many times faster than those that keep positions
+                begins = _starts(own >> 1)
+                codes.append(own[begins] >> 1)
+                counts.append(np.add.reduceat(own & 1, begins))
             found, n = _add(codes, counts)
-            begins = _group_starts(found)
+            begins = _starts(found >> 32)
             yield pa.RecordBatch.from_arrays([
                 pa.array((found[begins] >> 32).astype(np.int32)), pa.array(np.full(len(begins), chunks[a])),
                 _lists((found & _LOW).astype("<u4"), begins), _lists(n.astype("<u4"), begins),
@@ -311,7 +320,12 @@ def text_scores(texts: pa.Array, last_two: np.ndarray, codes: pa.Array, chances:
     known, chance = known[order], _unlist(chances, "<f4")[0][order]
     scores = [np.zeros(0)]
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-        own, first = coded(part.column(0))
-        found, at = np.unique(own, return_inverse=True)
-        scores.append(np.add.reduceat(chance[np.searchsorted(known, found)].astype(float)[at], first))
+        for row in range(0, len(part), 1 << 16):
+            own, first = coded(part.column(0)[row : row + (1 << 16)])
+            text = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(own))))
+            own = np.sort(own.astype(np.uint64) << np.uint64(16) | text.astype(np.uint64))
+            found = (own >> np.uint64(16)).astype(np.int64)
+            begins = _starts(found)
+            each = np.repeat(chance[np.searchsorted(known, found[begins])], np.diff(np.append(begins, len(own))))
+            scores.append(np.bincount((own & np.uint64(0xFFFF)).astype(np.int64), each, len(first)))
     return np.concatenate(scores)

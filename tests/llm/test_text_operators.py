@@ -284,6 +284,12 @@ def test_scores_equal_plain_context_tree_weighting(monkeypatch, spark, chunk_byt
     assert [r.score for r in sorted(got)] == pytest.approx(want, abs=1e-4)
 
 
+def test_log_gamma_of_counts():
+    n = np.array([0, 1, 7, 4094, 4095, 4096, 5000, 10**6, 10**12])
+    for more in (0.5, 1.0):
+        assert context_tree.log_gamma(n, more) == pytest.approx([math.lgamma(x + more) for x in n], rel=1e-12, abs=1e-9)
+
+
 def test_context_tree_gives_probabilities():
     codes = context_tree.coded(pa.array(["abracadabra", "", None, "abra"]))[0]
     group = codes >> 32
