@@ -199,9 +199,10 @@ def judge(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns.
 
-    The documents are measured twice, once for the estimates and once for the
-    verdicts, so that no second copy of their texts is written.
+    Only votes are written, not the texts. Rejected documents are then known by
+    doc_id and a hash of the text, on which alone the verdict depends.
     """
-    counts = pattern_counts(votes(measures(docs.select("doc_id", "text"))))
-    judged = verdicts(votes(measures(docs.select("doc_id", "text", F.struct("*").alias("document")))), counts)
-    return judged.filter("kept").select("document.*")
+    text_hash = F.xxhash64(docs["text"])
+    voted = stage_table(votes(measures(docs.select("doc_id", "text", text_hash.alias("document")))), "quality_votes")
+    rejected = verdicts(voted, pattern_counts(voted)).filter(~F.col("kept")).select("doc_id", "document").distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (text_hash == rejected["document"]), "left_anti")
