@@ -16,7 +16,8 @@ similarity of at least the threshold. The join works in four steps:
 3. Opening. The rest are counted exactly, many at once, as a product of
    document-by-shingle matrices.
 
-Documents with equal sets are compared once. Texts with fewer words than a
+Copies of a text are set aside first and share the links of the one with the
+smallest doc_id. Documents with equal sets are compared once. Texts with fewer words than a
 shingle have their whole word sequence as their one shingle; texts without
 words, null ones included, have none and link with nothing. A-Z count as a-z.
 Rows that share a doc_id count as one document with the shingles of the
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 
 from meshwork.llm.components import components
 from meshwork.llm.hashing import mix, ngram_hashes, slices, span_hashes, split_words
-from meshwork.sources.store import stage_table
+from meshwork.sources.store import passing_tables, stage_table
 
 #: Documents compared with each other at once.
 BLOCK = 1024
@@ -127,8 +128,16 @@ def _large(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def with_possible_partner(texts: DataFrame, shingle: int, percent: int, partitions: int) -> DataFrame:
-    """Rows of ``texts`` whose shingles occur elsewhere often enough for a link (step 0).
+def text_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` of each document whose text, not without words, a smaller one has too, and the smallest such as ``original``."""
+    digests = stage_table(
+        texts.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", F.unhex(F.md5("text")).alias("digest")), "text_digests")
+    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("doc_id").alias("n")).filter("n > 1")
+    return stage_table(digests.join(originals, "digest").filter("doc_id <> original").select("doc_id", "original"), "text_copies")
+
+
+def with_possible_partner(texts: DataFrame, copies: DataFrame, shingle: int, percent: int, partitions: int) -> DataFrame:
+    """Rows of ``texts`` outside ``copies`` whose shingles occur elsewhere often enough for a link (step 0).
 
     Looks at the shingles in a hash range that holds half as many again as a
     linked document may lack, so most unrelated documents fail.
@@ -165,7 +174,8 @@ def with_possible_partner(texts: DataFrame, shingle: int, percent: int, partitio
 
     possible = stage_table(
         texts.mapInArrow(keys, "key long, doc_id long, n int").repartition(partitions, "key").mapInArrow(alone, "doc_id long, n int")
-        .groupBy("doc_id").agg(F.sum("n").alias("n")).filter("n <= 0").select("doc_id"), "possible_ids")
+        .groupBy("doc_id").agg(F.sum("n").alias("n")).filter("n <= 0").select("doc_id")
+        .join(copies, "doc_id", "left_anti"), "possible_ids")
     return texts.join(_large(possible), "doc_id", "left_semi")
 
 
@@ -215,55 +225,8 @@ def one_text_each(docs: DataFrame) -> DataFrame:
     return docs.join(repeated, "doc_id", "left_anti").withColumn("rows", F.lit(1).cast("long")).unionByName(longest)
 
 
-def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and n_links of every document, one row per input row.
-
-    component_id is the smallest doc_id reachable by links, itself included;
-    n_links counts the other shingle sets that the document's set links with.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = size // PARTITION_TEXT_BYTES + 1
-    docs = one_text_each(docs)
-    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = stage_table(with_possible_partner(texts, shingle, percent, partitions), "possible_partners")
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole):
-                hashes, first = shingle_sets(batch.column("text"), shingle)
-                ids = batch.column("doc_id").to_numpy()
-                keys, sets = part_keys(hashes, first, percent)
-                # Documents of one slice that agree are tied here; the smallest stands for them.
-                keys, least, a, b = _stars(keys, ids[sets])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate((keys.view(np.int64), a))), pa.array(np.concatenate((least, a))), pa.array(np.concatenate((least, b)))],
-                    ["key", "a", "b"])
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [[c.to_numpy() for c in batch.columns] for batch in batches]
-        if columns:
-            key, a, b = (np.concatenate(x) for x in zip(*columns))
-            tied = a != b
-            _, _, c, d = _stars(key[~tied], a[~tied])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((a[tied], c))), pa.array(np.concatenate((b[tied], d)))], ["a", "b"])
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole):
-                hashes, first = shingle_sets(batch.column("text"), shingle)
-                same = np.concatenate(([0], np.cumsum(mix(hashes))))
-                yield pa.RecordBatch.from_arrays([
-                    *(batch.column(c) for c in batch.schema.names if c != "text"),
-                    pa.array(np.diff(first)), pa.array((same[first[1:]] - same[first[:-1]]).view(np.int64)),
-                    pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(first.astype(np.int64) * 8), pa.py_buffer(hashes.tobytes())]).cast(pa.binary()),
-                ], [*(c for c in batch.schema.names if c != "text"), "n", "same", "hashes"])
-
-    groups = components(
-        texts.mapInArrow(parts, "key long, a long, b long").repartition(partitions, "key").mapInArrow(stars, "a long, b long"))
-    members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    grouped = stage_table(
-        texts.join(_large(members), F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("grp"), "text")
-        .mapInArrow(sets, "doc_id long, grp long, n long, same long, hashes binary"), "shingle_sets")
+def set_links(grouped: DataFrame, percent: int, partitions: int) -> DataFrame:
+    """doc_id, component_id and n_links of the documents of all groups, from their shingle sets (steps 2 and 3)."""
     # Equal sets count once, under their smallest doc_id.
     classes = stage_table(grouped.groupBy("grp", "n", "same").agg(F.min("doc_id").alias("class_id")), "shingle_classes")
     sizes = classes.groupBy("grp").agg(F.count("n").alias("in_group")).filter("in_group > 1")
@@ -323,12 +286,78 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
         .mapInArrow(compare, "a long, b long, n long"), "shingle_links")
     joined = components(links.select("a", "b"))
     class_of = grouped.join(classes, ["grp", "n", "same"]).select("doc_id", "class_id")
-    found = (
+    return (
         class_of.join(joined, F.col("class_id") == F.col("node"), "left")
         .join(links.groupBy(F.col("a").alias("linked")).agg(F.sum("n").alias("n_links")), F.col("class_id") == F.col("linked"), "left")
         .select("doc_id", F.coalesce("component", "class_id").alias("component_id"), "n_links")
     )
 
+
+def linked_documents(docs: DataFrame, shingle: int, percent: int, partitions: int) -> DataFrame:
+    """doc_id, component_id and n_links of the documents that may have links, from one text for each doc_id."""
+    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    copies = text_copies(texts)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                hashes, first = shingle_sets(batch.column("text"), shingle)
+                ids = batch.column("doc_id").to_numpy()
+                keys, sets = part_keys(hashes, first, percent)
+                # Documents of one slice that agree are tied here; the smallest stands for them.
+                keys, least, a, b = _stars(keys, ids[sets])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate((keys.view(np.int64), a))), pa.array(np.concatenate((least, a))), pa.array(np.concatenate((least, b)))],
+                    ["key", "a", "b"])
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [[c.to_numpy() for c in batch.columns] for batch in batches]
+        if columns:
+            key, a, b = (np.concatenate(x) for x in zip(*columns))
+            tied = a != b
+            _, _, c, d = _stars(key[~tied], a[~tied])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((a[tied], c))), pa.array(np.concatenate((b[tied], d)))], ["a", "b"])
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                hashes, first = shingle_sets(batch.column("text"), shingle)
+                same = np.concatenate(([0], np.cumsum(mix(hashes))))
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(c) for c in batch.schema.names if c != "text"),
+                    pa.array(np.diff(first)), pa.array((same[first[1:]] - same[first[:-1]]).view(np.int64)),
+                    pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(first.astype(np.int64) * 8), pa.py_buffer(hashes.tobytes())]).cast(pa.binary()),
+                ], [*(c for c in batch.schema.names if c != "text"), "n", "same", "hashes"])
+
+    with passing_tables(docs.sparkSession, "near_duplicates") as stage_sets:
+        with passing_tables(docs.sparkSession, "near_duplicates") as stage_texts:
+            texts = stage_texts(with_possible_partner(texts, copies, shingle, percent, partitions), "texts")
+            groups = components(
+                texts.mapInArrow(parts, "key long, a long, b long").repartition(partitions, "key").mapInArrow(stars, "a long, b long"))
+            members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+            grouped = stage_sets(
+                texts.join(_large(members), F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("grp"), "text")
+                .mapInArrow(sets, "doc_id long, grp long, n long, same long, hashes binary"), "shingle_sets")
+        found = stage_table(set_links(grouped, percent, partitions), "linked_documents")
+    # A copy has the links of its original, also when that has none of its own.
+    of_copies = copies.join(found.withColumnRenamed("doc_id", "original"), "original", "left")
+    return found.unionByName(of_copies.select("doc_id", F.coalesce("component_id", "original").alias("component_id"), "n_links"))
+
+
+def text_partitions(docs: DataFrame) -> int:
+    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PARTITION_TEXT_BYTES + 1
+
+
+def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id and n_links of every document, one row per input row.
+
+    component_id is the smallest doc_id reachable by links, itself included;
+    n_links counts the other shingle sets that the document's set links with.
+    """
+    partitions = text_partitions(docs)
+    docs = one_text_each(docs)
+    found = linked_documents(docs, shingle, percent, partitions)
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
@@ -345,5 +374,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
 
     Rows that share a doc_id stay or go together; rows without doc_id stay.
     """
-    copies = similar_documents(docs, shingle, percent).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    found = linked_documents(one_text_each(docs), shingle, percent, text_partitions(docs))
+    return docs.join(found.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

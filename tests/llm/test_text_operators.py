@@ -106,6 +106,16 @@ def test_near_duplicates(spark, monkeypatch, odd_texts, odd_documents, shingle,
     assert near_duplicates.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_share_its_links(spark):
+    words = [f"w{i}" for i in range(40)]
+    near, alone = " ".join([*words, "more"]), " ".join(f"v{i}" for i in range(30))
+    texts = [" ".join(words), near, near, alone, alone, "", "", " \n", " \n", None, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.component_id, r.n_links) for r in near_duplicates.similar_documents(docs, 3, 90).collect()}
+    assert got == {0: (0, 1), 1: (0, 1), 2: (0, 1), 3: (3, 0), 4: (3, 0)} | {d: (d, 0) for d in range(5, 11)}
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs, 3, 90).collect()) == [0, 3, 5, 6, 7, 8, 9, 10]
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     long, other = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(30))
     rows = [(1, long), (2, long), (2, long), (2, other), (3, other), (None, other), (None, other)]
