@@ -178,3 +178,21 @@ def test_every_employed_seed_equals_explicit_seeds(spark, data_root):
     explicit = rec.recommend_collaborators(seeds, net.work_at, net.distance, net.interested_in, top_k=10)
     got = rows(implicit, *cols)
     assert got and got == rows(explicit, *cols)
+
+
+def test_everyone_is_scored_without_shuffling_shared_interests(spark):
+    from meshwork.operators import recommend as rec
+
+    # Made-up members with one to three employers; some levels are missing.
+    work_at = spark.createDataFrame(
+        [(u, o) for u in range(30) for o in {f"O{u % 4}", f"O{u % 3}", f"O{u % 2}"}], "user_id bigint, organization string")
+    distance = spark.createDataFrame([("O0", "O3", True), ("O1", "O2", False)], "org_a string, org_b string, closeby boolean")
+    interests = spark.createDataFrame(
+        [(u, f"i{k}", None if (u + k) % 7 == 0 else (u * k) % 10 + 1) for u in range(30) for k in range(1, 9) if (u * k) % 5 == 1],
+        "user_id bigint, interest string, level int")
+    scores = rec.all_affinity_scores(work_at, distance, interests, block=4)
+    want = rec.affinity_scores(rec.match_evidence(None, work_at, distance, interests))
+    cols = ("user_id", "candidate_id", "score")
+    assert rows(scores, *cols) == rows(want, *cols) != []
+    ranked = rec.recommend_collaborators(None, work_at, distance, interests, top_k=10)
+    assert "other_level" not in ranked._jdf.queryExecution().executedPlan().toString()
