@@ -322,7 +322,7 @@ def linked_documents(docs: DataFrame, shingle: int, percent: int, partitions: in
         for whole in batches:
             for batch in slices(whole):
                 hashes, first = shingle_sets(batch.column("text"), shingle)
-                same = np.concatenate(([0], np.cumsum(mix(hashes))))
+                same = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes))))
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c) for c in batch.schema.names if c != "text"),
                     pa.array(np.diff(first)), pa.array((same[first[1:]] - same[first[:-1]]).view(np.int64)),

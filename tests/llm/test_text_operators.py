@@ -116,6 +116,13 @@ def test_copies_of_a_text_share_its_links(spark):
     assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs, 3, 90).collect()) == [0, 3, 5, 6, 7, 8, 9, 10]
 
 
+def test_equal_sets_count_as_one_link(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(w) for w in (words, [*words, "more"])]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[1].upper(), texts[1].title()])), "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.component_id, r.n_links) for r in near_duplicates.similar_documents(docs, 3, 90).collect()} == {(d, 0, 1) for d in range(4)}
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     long, other = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(30))
     rows = [(1, long), (2, long), (2, long), (2, other), (3, other), (None, other), (None, other)]
