@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meshwork.operators import document_similarity, graph, hidden_links, influence, teams
@@ -142,3 +143,16 @@ def test_csv_text_with_line_breaks(spark, scratch):
     assert tuple(got[0]) == (0, ["A\nB"], ["PLAIN"], ["p\n1"], {"chess": None}, 1)
     assert tuple(got[7]) == (7, [], [], [], {}, 0)
     assert got[1].organizations == ["A\r\nB"]
+
+
+def test_only_the_best_partners_leave_a_task():
+    """Five classes hold one term; each hands on its two most similar ones, not all pairs. Ties go to the smaller number."""
+    weights = [0.6, 0.8, 0.8, 1.0, 0.8]
+    other = [math.sqrt(1 - w * w) for w in weights]
+    vectors = {"cls": list(range(5)), "term": [7] * 5}
+    lists = [[[7, 100 + i] for i in range(5)], [[w, o] for w, o in zip(weights, other)]]
+    seeking = pa.table(vectors | {"low": [0.0] * 5, "high": [1.0] * 5, "own_terms": pa.array(lists[0], pa.list_(pa.int32())), "own_units": lists[1]})
+    found = pa.table(vectors | {"u": weights, "terms": pa.array(lists[0], pa.list_(pa.int32())), "units": lists[1]})
+    got = document_similarity.best_partners(2)(seeking, found).to_pylist()
+    assert {(r["cls"], r["other"]) for r in got} == {(0, 3), (0, 1), (1, 3), (1, 2), (2, 3), (2, 1), (3, 1), (3, 2), (4, 3), (4, 1)} and len(got) == 10
+    assert all(math.isclose(r["similarity"], weights[r["cls"]] * weights[r["other"]]) for r in got)
