@@ -156,3 +156,16 @@ def test_only_the_best_partners_leave_a_task():
     got = document_similarity.best_partners(2)(seeking, found).to_pylist()
     assert {(r["cls"], r["other"]) for r in got} == {(0, 3), (0, 1), (1, 3), (1, 2), (2, 3), (2, 1), (3, 1), (3, 2), (4, 3), (4, 1)} and len(got) == 10
     assert all(math.isclose(r["similarity"], weights[r["cls"]] * weights[r["other"]]) for r in got)
+
+
+def test_links_of_teams_hold_numbers_and_the_bar_to_pass(spark, monkeypatch):
+    """Links between teams outnumber all other rows: no names travel with them, and later rounds know each team's last kept candidate."""
+    kept = []
+    stage = teams.stage_table
+    monkeypatch.setattr(teams, "stage_table", lambda df, name: kept.append((name, dict(df.dtypes))) or stage(df, name))
+    on = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "user_id long, project string")
+    at = spark.createDataFrame([(u, "o", 1) for u in (1, 2, 3)], "user_id long, organization string, seq long")
+    skills = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "user_id long, skill string")
+    assert {tuple(r) for r in teams.team_skill_candidates(on, at, skills).collect()} == {("a", 1, 3, 1), ("b", 1, 1, 1)}
+    links = [types for name, types in kept if name == "team_links"]
+    assert links and all(t["project"] == t["shared"] == "int" and "last" in t for t in links)
