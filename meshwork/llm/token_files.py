@@ -41,8 +41,8 @@ _DOC = struct.Struct("<BBq")
 #: Text bytes that go to one record file.
 FILE_TEXT_BYTES = 48 << 20
 
-#: Remembered words in one Python worker; beyond it the memory starts anew.
-REMEMBERED = 1_500_000
+#: Remembered words in one Python worker, about 300 bytes each; beyond it the memory starts anew.
+REMEMBERED = 500_000
 
 
 def masked(checksum: int) -> int:

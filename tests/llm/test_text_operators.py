@@ -202,6 +202,15 @@ def test_token_counts_match_the_library(odd_texts, odd_documents, tokenizer_dir)
         assert counts.text(text) == len(library.encode(text))
 
 
+def test_token_files_forget_words_before_they_fill_a_worker(tokenizer_dir):
+    with open(f"{tokenizer_dir}/word_bpe_49k.json") as file:
+        words = token_files.WordIds(file.read())
+    ids = words.text("two words")
+    # Made-up words; so many take about 200 MB.
+    words.update((b"%d" % i, b"") for i in range(700_000))
+    assert words.text("two words") == ids and len(words) == 2
+
+
 def test_token_files_round_trip(monkeypatch, odd_texts, odd_documents, tokenizer_dir, scratch):
     from tokenizers import Tokenizer
 
