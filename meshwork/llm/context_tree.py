@@ -35,6 +35,9 @@ CHUNKS_PER_COPY = 1000
 #: Tasks among which even a small corpus has its subtrees dealt, as there are thousands of them.
 LEAST_TASKS = 16
 
+#: Contexts of one chunk that wait to be merged with the ones before.
+MERGED_AT_ONCE = 1 << 19
+
 _END = 255  # never occurs in UTF-8
 _LOW = np.int64(0xFFFFFFFF)
 _LEVELS = range(8)
@@ -45,14 +48,16 @@ def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_buffers(texts)
     n = len(texts)
     line = np.full(len(data) + DEPTH * (n + 1), _END, np.uint8)
-    text = np.repeat(np.arange(n), np.diff(offsets))
-    line[np.arange(len(data)) + DEPTH * (text + 1)] = data
+    ends = (offsets + DEPTH * np.arange(n + 1))[:, None] + np.arange(DEPTH)
+    used = np.ones(len(line), bool)
+    used[ends] = False
+    line[used] = data
     codes = np.zeros(len(line) - DEPTH, np.int64)
     for start in (*range(DEPTH - 1, -1, -1), DEPTH):
-        codes = codes << 8 | line[start : start + len(codes)]
-    # Of the ends between two texts only the first is coded.
-    at = np.arange(len(data) + n) + np.repeat((DEPTH - 1) * np.arange(n), np.diff(offsets) + 1)
-    return codes[at], offsets[:-1] + np.arange(n)
+        codes <<= 8
+        codes |= line[start : start + len(codes)]
+    used[ends[1:, 0]] = True  # of the ends between two texts only the first is coded
+    return codes[used[DEPTH:]], offsets[:-1] + np.arange(n)
 
 
 _TABLED = np.arange(1, 1 << 12)
@@ -106,7 +111,7 @@ def subtree(codes: np.ndarray, n: np.ndarray) -> list[list[Nodes]]:
         nodes = []
         for level in _LEVELS:
             keys = codes >> (8 - level)
-            begins = _starts(keys)
+            begins = starts(keys)
             one = np.add.reduceat(n * (codes >> (7 - level) & 1), begins).astype(float)
             total = np.add.reduceat(n, begins).astype(float)
             keys, own, stop = keys[begins], log_coded(total - one, one), np.ones(len(begins))
@@ -196,7 +201,7 @@ def _add(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
-def _starts(values: np.ndarray) -> np.ndarray:
+def starts(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values begin."""
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
 
@@ -213,12 +218,16 @@ def _chunk_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for batch in slices(whole.slice(a, b - a)):
                 own, first = coded(batch.column("text"))
                 trains = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(np.append(first, len(own))))
-                own = np.sort(own << 1 | trains)  # plain sorts are many times faster than those that keep positions
-                begins = _starts(own >> 1)
+                own <<= 1
+                own |= trains
+                own.sort()  # plain sorts are many times faster than those that keep positions
+                begins = starts(own >> 1)
                 codes.append(own[begins] >> 1)
                 counts.append(np.add.reduceat(own & 1, begins))
+                if sum(map(len, codes)) > 2 * len(codes[0]) + MERGED_AT_ONCE:
+                    codes, counts = map(list, zip(_add(codes, counts)))
             found, n = _add(codes, counts)
-            begins = _starts(found >> 32)
+            begins = starts(found >> 32)
             yield pa.RecordBatch.from_arrays([
                 pa.array((found[begins] >> 32).astype(np.int32)), pa.array(np.full(len(begins), chunks[a])),
                 _lists((found & _LOW).astype("<u4"), begins), _lists(n.astype("<u4"), begins),
@@ -322,10 +331,12 @@ def text_scores(texts: pa.Array, last_two: np.ndarray, codes: pa.Array, chances:
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
         for row in range(0, len(part), 1 << 16):
             own, first = coded(part.column(0)[row : row + (1 << 16)])
-            text = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(own))))
-            own = np.sort(own.astype(np.uint64) << np.uint64(16) | text.astype(np.uint64))
+            own = own.view(np.uint64)
+            own <<= np.uint64(16)
+            own |= np.repeat(np.arange(len(first), dtype=np.uint16), np.diff(np.append(first, len(own))))
+            own.sort()
             found = (own >> np.uint64(16)).astype(np.int64)
-            begins = _starts(found)
+            begins = starts(found)
             each = np.repeat(chance[np.searchsorted(known, found[begins])], np.diff(np.append(begins, len(own))))
             scores.append(np.bincount((own & np.uint64(0xFFFF)).astype(np.int64), each, len(first)))
     return np.concatenate(scores)

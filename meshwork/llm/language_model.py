@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meshwork.llm.context_tree import context_chances, text_scores
+from meshwork.llm.context_tree import context_chances, starts, text_scores
 from meshwork.llm.hashing import slices, split_words
 from meshwork.sources.store import stage_table
 
@@ -51,12 +51,16 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         chunk, held_out = batch.column("chunk").to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False)
-        words, first = tokens(batch.column("text"))
         edges = np.flatnonzero(np.concatenate(([True], chunk[1:] != chunk[:-1], [True])))
-        trains = np.repeat(~held_out, np.diff(first))
         for a, b in zip(edges[:-1], edges[1:]):
-            found, at = np.unique(words[first[a] : first[b]], return_inverse=True)
-            n = np.bincount(at, trains[first[a] : first[b]], minlength=len(found)).astype(np.int64)
+            words, first = tokens(batch.column("text")[a:b])
+            trained = words[np.repeat(~held_out[a:b], np.diff(first))]
+            trained.sort()
+            words.sort()
+            found = words[starts(words)]
+            begins = starts(trained)
+            n = np.zeros(len(found), np.int64)
+            n[np.searchsorted(found, trained[begins])] = np.diff(begins, append=len(trained))
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), chunk[a])), pa.array(n)], ["word", "chunk", "n"])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
@@ -310,6 +311,19 @@ def test_scores_equal_plain_context_tree_weighting(monkeypatch, spark, chunk_byt
     assert [r.score for r in sorted(got)] == pytest.approx(want, abs=1e-4)
 
 
+@pytest.mark.parametrize("count", [context_tree._chunk_contexts, language_model._word_counts])
+def test_counting_a_chunk_takes_little_memory(count):
+    draw = np.random.default_rng(1)
+    texts = [" ".join(map(str, draw.integers(0, 20_000, 1000) ** 2)) for _ in range(2500)]  # made-up words
+    batch = pa.RecordBatch.from_pydict({"text": texts, "held_out": pa.array([False] * 2500), "chunk": pa.array([0] * 2500)})
+    found = sum(rows.num_rows for rows in count(iter([batch])))  # also fills the tables that a worker keeps
+    tracemalloc.start()
+    again = sum(rows.num_rows for rows in count(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == again > 0 and peak < 105e6
+
+
 def test_log_gamma_of_counts():
     n = np.array([0, 1, 7, 4094, 4095, 4096, 5000, 10**6, 10**12])
     for more in (0.5, 1.0):
