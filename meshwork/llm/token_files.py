@@ -26,7 +26,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +42,7 @@ _DOC = struct.Struct("<BBq")
 FILE_TEXT_BYTES = 48 << 20
 
 #: Remembered words in one Python worker, about 300 bytes each; beyond it the memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 350_000
 
 
 def masked(checksum: int) -> int:
@@ -90,14 +90,15 @@ class WordIds(dict):
         other = [b for b in range(256) if b not in printable]
         self.shown = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(other)}
 
-    def pack(self, ids: Iterable[int]) -> bytes:
-        return np.fromiter(ids, f"<u{self.width}").tobytes()
+    def pack(self, ids: list[int]) -> bytes:
+        # Most words have a few ids, for which an array costs more than the tokenizer does.
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
             shown = part if part.isascii() else "".join(self.shown[b] for b in part.encode())
-            found = self.parts[part] = self.pack(t.id for t in self.model.tokenize(shown))
+            found = self.parts[part] = self.pack([t.id for t in self.model.tokenize(shown)])
         return found
 
     def __missing__(self, word: bytes) -> bytes:

@@ -212,6 +212,15 @@ def test_token_files_forget_words_before_they_fill_a_worker(tokenizer_dir):
     assert words.text("two words") == ids and len(words) == 2
 
 
+@pytest.mark.parametrize("width", [2, 4])
+def test_token_ids_are_packed_in_the_width_of_the_vocabulary(tokenizer_dir, width):
+    with open(f"{tokenizer_dir}/word_bpe_49k.json") as file:
+        words = token_files.WordIds(file.read())
+    words.width = width
+    want = words.tokenizer.encode("some words, écrits", add_special_tokens=False).ids
+    assert np.frombuffer(words.text("some words, écrits"), f"<u{width}").tolist() == want and words.pack([]) == b""
+
+
 def test_token_files_round_trip(monkeypatch, odd_texts, odd_documents, tokenizer_dir, scratch):
     from tokenizers import Tokenizer
 
