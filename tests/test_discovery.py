@@ -44,6 +44,18 @@ def test_influence_solves_the_system(spark, links):
         assert r.n_in == sum(b == node for _, b in real)
 
 
+def test_influence_needs_few_rounds(spark, monkeypatch):
+    written = []
+    stage_table = influence.stage_table
+    monkeypatch.setattr(influence, "stage_table", lambda df, *name: written.append(name) or stage_table(df, *name))
+    # Everyone knows three others; two more know only each other, so that their influence dies away slowest.
+    links = [(i, (i * k + k) % 101) for i in range(101) for k in (2, 3, 5)] + [(200, 201), (201, 200)]
+    nodes = spark.createDataFrame([(i,) for i in [*range(101), 200, 201]], "node long")
+    got = {r.node: r.influence for r in influence.influence(nodes, spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert math.isclose(sum(got.values()), 1, rel_tol=1e-9) and math.isclose(got[200], 1 / 103, rel_tol=1e-6)
+    assert len(written) <= 7
+
+
 def test_influence_of_nobody(spark):
     assert influence.influence(spark.createDataFrame([], "node long"), spark.createDataFrame([], "src long, dst long")).collect() == []
 
