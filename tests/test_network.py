@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from meshwork.operators import graph, merges
 from meshwork.plans import network, profiles, recommend
@@ -196,3 +197,13 @@ def test_everyone_is_scored_without_shuffling_shared_interests(spark):
     assert rows(scores, *cols) == rows(want, *cols) != []
     ranked = rec.recommend_collaborators(None, work_at, distance, interests, top_k=10)
     assert "other_level" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_interest_edges_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINES_PER_TASK", 100)
+    lines = spark.range(1000).selectExpr("id % 300 AS user_id", "concat('I', id % 7) AS interest", "int(id % 10) AS level", "id AS seq")
+    edges = graph.interested_in_edges(lines, spark.range(300).toDF("user_id"))
+    want = {(i % 300, f"i{i % 7}"): i % 10 for i in range(1000)}
+    assert {(r.user_id, r.interest): r.level for r in edges.collect()} == want
+    sizes = [r["count"] for r in edges.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 200
