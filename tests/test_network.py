@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,8 +146,7 @@ def _brute_colleague_sets(working_on, employed):
 def test_indirect_colleagues_equal_brute_force(spark, seed_value):
     import random
 
-    from meshwork.operators import recommend as rec
-
+    
     rng = random.Random(seed_value)
     # Made-up members, a few projects (one of them large) and employers for some.
     people = list(range(1, 26))
@@ -169,8 +170,7 @@ def test_indirect_colleagues_equal_brute_force(spark, seed_value):
 def test_every_employed_seed_equals_explicit_seeds(spark, data_root):
     import os
 
-    from meshwork.operators import recommend as rec
-    from meshwork.plans.recommend import Network
+        from meshwork.plans.recommend import Network
 
     net = Network(spark, os.path.join(data_root, "odd"))
     seeds = graph.employed_people(net.work_at)
@@ -182,8 +182,7 @@ def test_every_employed_seed_equals_explicit_seeds(spark, data_root):
 
 
 def test_everyone_is_scored_without_shuffling_shared_interests(spark):
-    from meshwork.operators import recommend as rec
-
+    
     # Made-up members with one to three employers; some levels are missing.
     work_at = spark.createDataFrame(
         [(u, o) for u in range(30) for o in {f"O{u % 4}", f"O{u % 3}", f"O{u % 2}"}], "user_id bigint, organization string")
@@ -207,3 +206,16 @@ def test_interest_edges_are_grouped_in_parts_of_bounded_size(spark, monkeypatch)
     assert {(r.user_id, r.interest): r.level for r in edges.collect()} == want
     sizes = [r["count"] for r in edges.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 5 and max(sizes) < 200
+
+
+def test_partnerships_deal_out_pairs_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 1)
+    working_on = spark.createDataFrame([(1, "p"), (2, "p"), (3, "p"), (1, "q"), (2, "q")], "user_id long, project string")
+    # 1 and 2 both work at A and at B, so they meet there twice but are one pair.
+    work_at = spark.createDataFrame(
+        [(1, "A", 1), (1, "B", 2), (2, "A", 3), (2, "B", 4), (3, "B", 5)], "user_id long, organization string, seq long")
+    distance = spark.createDataFrame([("A", "B", 3.0, True)], "org_a string, org_b string, miles double, closeby boolean")
+    found = graph.organization_partnerships(working_on, work_at, distance)
+    assert [tuple(r) for r in found.collect()] == [("A", "B", 2, 3, 3.0, True)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_a#\d+L, 5\)", plan) and re.search(r"hashpartitioning\(org_a#\d+, org_b#\d+, 5\)", plan)
