@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meshwork.operators import graph, merges
+from meshwork.operators import recommend as rec
 from meshwork.plans import network, profiles, recommend
 from network_fixture import write_network
 
@@ -146,7 +147,8 @@ def _brute_colleague_sets(working_on, employed):
 def test_indirect_colleagues_equal_brute_force(spark, seed_value):
     import random
 
-    
+    from meshwork.operators import recommend as rec
+
     rng = random.Random(seed_value)
     # Made-up members, a few projects (one of them large) and employers for some.
     people = list(range(1, 26))
@@ -170,7 +172,8 @@ def test_indirect_colleagues_equal_brute_force(spark, seed_value):
 def test_every_employed_seed_equals_explicit_seeds(spark, data_root):
     import os
 
-        from meshwork.plans.recommend import Network
+    from meshwork.operators import recommend as rec
+    from meshwork.plans.recommend import Network
 
     net = Network(spark, os.path.join(data_root, "odd"))
     seeds = graph.employed_people(net.work_at)
@@ -182,7 +185,8 @@ def test_every_employed_seed_equals_explicit_seeds(spark, data_root):
 
 
 def test_everyone_is_scored_without_shuffling_shared_interests(spark):
-    
+    from meshwork.operators import recommend as rec
+
     # Made-up members with one to three employers; some levels are missing.
     work_at = spark.createDataFrame(
         [(u, o) for u in range(30) for o in {f"O{u % 4}", f"O{u % 3}", f"O{u % 2}"}], "user_id bigint, organization string")
@@ -219,3 +223,13 @@ def test_partnerships_deal_out_pairs_in_bounded_parts(spark, monkeypatch):
     assert [tuple(r) for r in found.collect()] == [("A", "B", 2, 3, 3.0, True)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(user_a#\d+L, 5\)", plan) and re.search(r"hashpartitioning\(org_a#\d+, org_b#\d+, 5\)", plan)
+
+
+def test_evidence_reads_interests_of_reachable_people_only(spark):
+    work_at = spark.createDataFrame([(1, "A", 1), (2, "A", 2), (3, "Z", 3)], "user_id long, organization string, seq long")
+    distance = spark.createDataFrame([], "org_a string, org_b string, miles double, closeby boolean")
+    interests = spark.createDataFrame([(1, "tea", 5), (2, "tea", 3), (3, "tea", 9)], "user_id long, interest string, level int")
+    # Whoever takes up the interests of 3, whose employer no seed reaches, fails.
+    guarded = interests.withColumn("level", F.when(F.col("user_id") == 3, F.raise_error(F.lit("not asked for"))).otherwise(F.col("level")))
+    seeds = spark.createDataFrame([(1,)], "user_id long")
+    assert [tuple(r) for r in rec.match_evidence(seeds, work_at, distance, guarded).collect()] == [(1, 2, "A", "tea", 5, 3)]
