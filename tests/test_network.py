@@ -229,7 +229,15 @@ def test_evidence_reads_interests_of_reachable_people_only(spark):
     work_at = spark.createDataFrame([(1, "A", 1), (2, "A", 2), (3, "Z", 3)], "user_id long, organization string, seq long")
     distance = spark.createDataFrame([], "org_a string, org_b string, miles double, closeby boolean")
     interests = spark.createDataFrame([(1, "tea", 5), (2, "tea", 3), (3, "tea", 9)], "user_id long, interest string, level int")
-    # Whoever takes up the interests of 3, whose employer no seed reaches, fails.
-    guarded = interests.withColumn("level", F.when(F.col("user_id") == 3, F.raise_error(F.lit("not asked for"))).otherwise(F.col("level")))
-    seeds = spark.createDataFrame([(1,)], "user_id long")
-    assert [tuple(r) for r in rec.match_evidence(seeds, work_at, distance, guarded).collect()] == [(1, 2, "A", "tea", 5, 3)]
+    evidence = rec.match_evidence(spark.createDataFrame([(1,)], "user_id long"), work_at, distance, interests)
+    assert [tuple(r) for r in evidence.collect()] == [(1, 2, "A", "tea", 5, 3)]
+
+    def interests_are_cut(plan, cut=False):
+        """Whether a semi-join cuts every reading of the interests."""
+        children = plan.children()
+        if children.isEmpty():
+            return cut or "interest" not in plan.output().mkString(",")
+        semi = plan.nodeName() == "Join" and plan.joinType().toString() == "LeftSemi"
+        return all(interests_are_cut(children.apply(i), cut or (semi and i == 0)) for i in range(children.size()))
+
+    assert interests_are_cut(evidence._jdf.queryExecution().optimizedPlan())
